@@ -159,8 +159,8 @@ def top_courses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # SQL stating each query's answer with default parameters, over views named like the
 # tables (course_docs being the course collection).
 COURSE_ROSTER_SQL = """
-SELECT list_transform(EnrolledStudents, x -> x.Name) AS Name,
-       list_transform(EnrolledStudents, x -> x.Age) AS Age
+SELECT list_transform(EnrolledStudents, lambda x: x.Name) AS Name,
+       list_transform(EnrolledStudents, lambda x: x.Age) AS Age
 FROM course_docs WHERE CourseID = 7
 """
 
