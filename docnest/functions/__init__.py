@@ -6,6 +6,8 @@ from docnest.functions.columns import (
     draw,
     draw_between,
     enrolled_student,
+    list_length,
 )
 
-__all__ = ["array_length", "date_to_timestamp", "draw", "draw_between", "enrolled_student"]
+__all__ = ["array_length", "date_to_timestamp", "draw", "draw_between", "enrolled_student",
+           "list_length"]

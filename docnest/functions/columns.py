@@ -28,6 +28,16 @@ def array_length(col: Column | str) -> Column:
     return F.array_size(c).cast("int")
 
 
+def list_length(array_name: str = "EnrolledStudents", field: str = "StudentID") -> Column:
+    """Length of an array of structs, read through one of its fields.
+
+    ``array_size(arr.field)`` equals ``array_size(arr)`` -- the projection keeps one
+    entry per element, NULL or not -- but lets Parquet read a single nested column
+    instead of every field of every element.
+    """
+    return array_length(F.col(f"{array_name}.{field}"))
+
+
 def enrolled_student(prefix: str = "") -> Column:
     """The nested enrollment element built from flat enriched columns."""
     return F.struct(*[F.col(f"{prefix}{name}").alias(name) for name in ENROLLED_FIELDS])

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docnest.functions import array_length
+from docnest.functions import list_length
 from docnest.operators import divide, top_k
 from docnest.sources import read_collection, read_table
 
@@ -36,7 +36,7 @@ def course_roster(docs: DataFrame, course_id: int = 7) -> DataFrame:
 def instructor_course_sizes(docs: DataFrame, instructor_id: int = 1) -> DataFrame:
     """(CourseID, num_students) for each document taught by the instructor."""
     return (docs.where(F.col("InstructorID") == F.lit(instructor_id))
-            .select("CourseID", array_length("EnrolledStudents").alias("num_students")))
+            .select("CourseID", list_length().alias("num_students")))
 
 
 def instructor_avg_enrollment(docs: DataFrame, instructor_id: int = 1) -> DataFrame:
@@ -100,7 +100,7 @@ def top_courses(docs: DataFrame, k: int = 10) -> DataFrame:
     Ordered by length descending, then CourseID, then Name. Only CourseID, Name and the
     array length are read; each task keeps its own k best before a single merge.
     """
-    sized = docs.select("CourseID", "Name", array_length("EnrolledStudents").alias("num_students"))
+    sized = docs.select("CourseID", "Name", list_length().alias("num_students"))
     best = top_k(sized, k, [F.col("num_students").desc(), F.col("CourseID").asc(),
                             F.col("Name").asc_nulls_last()])
     return best.select("rank", "CourseID", "Name", "num_students")

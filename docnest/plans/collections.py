@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docnest.functions import array_length, enrolled_student
+from docnest.functions import array_length, enrolled_student, list_length
 from docnest.operators import top_k, unnest_children
 from docnest.plans.migrate import enrich_enrollments
 from docnest.schemas import COURSE_DOCUMENT
@@ -74,7 +74,7 @@ def dedupe_course_documents(docs: DataFrame, target: str, mode: str = "errorifex
     copies = docs.groupBy("CourseID").agg(F.count(F.lit(1)).alias("copies"))
     return back.join(copies, "CourseID").select(
         "CourseID", "Name", "InstructorID", "TotalEnrollments",
-        array_length("EnrolledStudents.StudentID").alias("num_students"),
+        list_length().alias("num_students"),
         F.col("copies").cast("bigint").alias("copies"))
 
 
@@ -113,7 +113,7 @@ def reconcile_migration(courses: DataFrame, enrollments: DataFrame, docs: DataFr
     source = enrollments.groupBy("CourseID").agg(F.count(F.lit(1)).alias("source_rows"))
     doc_stats = docs.groupBy("CourseID").agg(
         F.count(F.lit(1)).alias("docs"),
-        F.min(F.struct(array_length("EnrolledStudents.StudentID").alias("nested"),
+        F.min(F.struct(list_length().alias("nested"),
                        F.col("TotalEnrollments").alias("stored"))).alias("__first"))
     ids = courses.select("CourseID").unionByName(docs.select("CourseID")).distinct()
     joined = (ids.join(source, "CourseID", "left").join(doc_stats, "CourseID", "left")
@@ -162,7 +162,7 @@ def cached_workload(docs: DataFrame, instructor_id: int = 1, department_id: int
     longer depends on the cached data.
     """
     slim = docs.select("CourseID", "Name", "InstructorID", "DepartmentID",
-                       array_length("EnrolledStudents.StudentID").alias("num_students"))
+                       list_length().alias("num_students"))
     slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = (slim.where(F.col("InstructorID") == instructor_id)

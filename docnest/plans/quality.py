@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docnest.functions import array_length
+from docnest.functions import list_length
 from docnest.operators import sized_broadcast
 from docnest.sources import read_collection, read_table, read_university
 
@@ -32,7 +32,7 @@ def _keys(df: DataFrame, key: str, marker: str) -> DataFrame:
 def stale_enrollment_totals(docs: DataFrame) -> DataFrame:
     """Documents whose stored TotalEnrollments differs from their list's length."""
     sized = docs.select("CourseID", "TotalEnrollments",
-                        array_length("EnrolledStudents.StudentID").alias("num_students"))
+                        list_length().alias("num_students"))
     return (sized.where(~F.col("TotalEnrollments").eqNullSafe(F.col("num_students")))
             .withColumn("drift", (F.col("TotalEnrollments") - F.col("num_students")).cast("int")))
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from docnest.schemas import LOAD_ORDER, TABLES
 
-# Spark SQL types for JDBC targets, so a loaded table keeps the declared column types.
+# Declared column types for JDBC targets. Text columns are left to the database's own
+# text type (TEXT, CLOB, ...), which stores names of any length and NULLs everywhere.
 JDBC_COLUMN_TYPES = {
-    "departments": "DepartmentID BIGINT, Name VARCHAR(1024)",
-    "instructors": "InstructorID BIGINT, Name VARCHAR(1024), DepartmentID BIGINT",
-    "students": "StudentID BIGINT, Name VARCHAR(1024), Age INTEGER, DepartmentID BIGINT",
-    "courses": ("CourseID BIGINT, Name VARCHAR(1024), DepartmentID BIGINT, "
-                "InstructorID BIGINT, CourseType VARCHAR(64)"),
+    "departments": "DepartmentID BIGINT",
+    "instructors": "InstructorID BIGINT, DepartmentID BIGINT",
+    "students": "StudentID BIGINT, Age INTEGER, DepartmentID BIGINT",
+    "courses": "CourseID BIGINT, DepartmentID BIGINT, InstructorID BIGINT",
     "enrollments": "StudentID BIGINT, CourseID BIGINT, EnrollmentDate DATE",
 }
 
@@ -59,16 +59,15 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *,
                     properties: dict | None = None) -> DataFrame:
     """Read a whole table over JDBC, split into ranges of ``partition_column``.
 
-    The bounds come from a ``min``/``max`` query run in the database, so the split
+    The bounds come from ``min``/``max`` pushed down to the database, so the split
     covers every row whatever the key range; without a partition column the read is a
     single query. Column types are cast to the declared schema.
     """
     props = dict(properties or {})
     reader = spark.read.options(**props)
     if partition_column:
-        bounds = spark.read.options(**props).jdbc(
-            url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-                 f"FROM {table}) bounds").first()
+        bounds = (reader.option("pushDownAggregate", "true").jdbc(url, table)
+                  .agg(F.min(partition_column), F.max(partition_column)).first())
         if bounds is not None and bounds[0] is not None:
             df = reader.jdbc(url, table, column=partition_column, lowerBound=int(bounds[0]),
                              upperBound=int(bounds[1]) + 1, numPartitions=num_partitions)
