@@ -5,9 +5,10 @@ courses). Every right-side node starts labelled with its own id; each round give
 left-side node the smallest label among its neighbours, then every right-side node the
 smallest label among its left neighbours, then shortcuts labels one hop (a label is
 itself a right-side id, so ``label(label(x))`` is another candidate). Labels only
-decrease, and the loop stops when a round changes none. Each round is two joins and
-two pre-aggregated groupings; the label tables are checkpointed every round so the
-lineage stays short and a lost executor only recomputes one round.
+decrease, and the loop stops when a round changes none; the left-side labels of that
+round are then final. Each round is two joins and two pre-aggregated groupings, and
+its results are written as tables in the checkpoint folder, so the lineage stays one
+round long and a lost executor only recomputes part of one round.
 """
 
 from __future__ import annotations
@@ -16,32 +17,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docnest.operators.lookup import sized_broadcast
-from docnest.session import checkpoint_root
+from docnest.operators.materialize import materialize
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, component: str = "component",
                          max_rounds: int = 1000) -> DataFrame:
     """For every distinct ``left`` node, the smallest ``right`` id in its component."""
-    checkpoint_root(edges.sparkSession)
-    pairs = (edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull())
-             .distinct().checkpoint(eager=True))
-    labels = pairs.select(right).distinct().withColumn("label", F.col(right)).checkpoint(eager=True)
+    pairs = materialize(
+        edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct(),
+        "component-edges")
+    labels = materialize(pairs.select(right).distinct().withColumn("label", F.col(right)),
+                         "component-labels")
     for _ in range(max_rounds):
-        left_labels = (pairs.join(sized_broadcast(labels), right)
-                       .groupBy(left).agg(F.min("label").alias("label")))
+        left_labels = materialize(
+            pairs.join(sized_broadcast(labels), right).groupBy(left).agg(F.min("label").alias("label")),
+            "component-left")
         spread = (pairs.join(left_labels, left)
                   .groupBy(right).agg(F.min("label").alias("label")))
         hop = spread.select(F.col(right).alias("__via"), F.col("label").alias("__hop"))
         jumped = (spread.join(sized_broadcast(hop), spread["label"] == hop["__via"], "left")
                   .select(right, F.least("label", F.coalesce("__hop", "label")).alias("label")))
-        new_labels = jumped.checkpoint(eager=True)
+        new_labels = materialize(jumped, "component-labels")
         changed = (new_labels.join(labels.withColumnRenamed("label", "__old"), right)
                    .where(F.col("label") < F.col("__old")).limit(1).count())
         labels = new_labels
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    final = (pairs.join(sized_broadcast(labels), right)
-             .groupBy(left).agg(F.min("label").alias(component)))
-    return final
+            return left_labels.withColumnRenamed("label", component)
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,11 +102,12 @@ def _valid_parts(tables: University):
 
 
 def _committed(spark: SparkSession, base: str) -> set[str]:
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/{COMMIT_LOG}")
-        return {r.output for r in log.select("output").distinct().collect()}
-    except AnalysisException:
-        return set()
+    """Names of the outputs recorded as complete in the commit log under ``base``."""
+    path = f"{base}/{COMMIT_LOG}"
+    # Creates an empty log on first use; save mode "ignore" leaves an existing one alone.
+    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(path)
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(path)
+    return {r.output for r in log.select("output").distinct().collect()}
 
 
 def _commit(spark: SparkSession, base: str, output: str, documents: int) -> None:

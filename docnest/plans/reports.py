@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnest.operators import dense_rank_within, divide, sized_broadcast, top_k_per_group
+from docnest.operators.materialize import materialize
 from docnest.sources import read_collection, read_university
 
 
@@ -205,22 +206,54 @@ def core_coverage_by_department(docs: DataFrame, instructors: DataFrame,
                     F.col("num_core_courses").cast("bigint").alias("num_core_courses")))
 
 
-def co_enrollment_pairs(enrollments: DataFrame, min_shared: int = 25) -> DataFrame:
+# Distinct courses per block when a student's course list is split for the pair join.
+PAIR_BLOCK = 2048
+
+
+def co_enrollment_pairs(enrollments: DataFrame, min_shared: int = 25,
+                        block: int = PAIR_BLOCK) -> DataFrame:
     """Course pairs (a < b) sharing at least ``min_shared`` distinct students.
 
     A course with fewer than ``min_shared`` distinct students cannot be in such a pair,
-    so those courses are removed before the self join on StudentID (the join emits,
-    per student, the pairs of their remaining courses; adaptive execution splits a
-    student key that is skewed). Pair counts are pre-aggregated before their shuffle.
+    so those courses are removed first. The remaining (student, course) rows are joined
+    with themselves per student; the pair counts are pre-aggregated before their shuffle.
+
+    A student with d courses yields d*(d-1)/2 pairs, all from one join key. To keep a
+    heavy student from landing in one task, each student's courses are dealt into
+    ceil(d / block) blocks and every pair of blocks (i <= j) becomes its own join key
+    (student, i, j): the left side repeats a row for every j >= i, the right side for
+    every i <= j. Only students above ``block`` courses take this path; there are at
+    most rows/block of them, so their list is broadcast after a size check, and everyone
+    else goes through the plain self join on StudentID.
     """
     pairs = _distinct_pairs(enrollments)
     big = (pairs.groupBy("CourseID").agg(F.count(F.lit(1)).alias("n"))
            .where(F.col("n") >= min_shared).select("CourseID"))
-    kept = pairs.join(sized_broadcast(big), "CourseID", "left_semi")
-    a = kept.select("StudentID", F.col("CourseID").alias("course_a"))
-    b = kept.select("StudentID", F.col("CourseID").alias("course_b"))
-    shared = (a.join(b, "StudentID").where(F.col("course_a") < F.col("course_b"))
-              .groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("shared")))
+    # Read four times below (heavy-student check, its size check, both join paths), so
+    # written once to the checkpoint folder.
+    kept = materialize(pairs.join(sized_broadcast(big), "CourseID", "left_semi"), "co-enrollment-pairs")
+    # Students needing more than one block: at most (rows / block) of them.
+    heavy = sized_broadcast(
+        kept.groupBy("StudentID").agg(F.count(F.lit(1)).alias("d"))
+        .where(F.col("d") > block)
+        .select("StudentID", F.ceil(F.col("d") / F.lit(block)).cast("int").alias("blocks")))
+    light = kept.join(heavy, "StudentID", "left_anti")
+    light_pairs = (light.select("StudentID", F.col("CourseID").alias("a"))
+                   .join(light.select("StudentID", F.col("CourseID").alias("b")), "StudentID")
+                   .where(F.col("a") < F.col("b")).select("a", "b"))
+    dealt = (kept.join(heavy, "StudentID")
+             .withColumn("blk", F.pmod(F.xxhash64("CourseID"), F.col("blocks")).cast("int")))
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    left = dealt.select("StudentID", F.col("CourseID").alias("a"), F.col("blk").alias("i"),
+                        F.explode(F.filter(others, lambda j: j >= F.col("blk"))).alias("j"))
+    right = dealt.select("StudentID", F.col("CourseID").alias("b"), F.col("blk").alias("j"),
+                         F.explode(F.filter(others, lambda i: i <= F.col("blk"))).alias("i"))
+    heavy_pairs = (left.join(right, ["StudentID", "i", "j"])
+                   .where((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    shared = (light_pairs.unionByName(heavy_pairs)
+              .groupBy(F.col("a").alias("course_a"), F.col("b").alias("course_b"))
+              .agg(F.count(F.lit(1)).alias("shared")))
     return shared.where(F.col("shared") >= min_shared)
 
 

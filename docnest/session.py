@@ -44,25 +44,30 @@ def build_session(master: str = "local[*]", app_name: str = "docnest",
     return spark
 
 
+# Private folders of local sessions that have no ``spark.checkpoint.dir``, per context.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged output.
 
     Taken from ``spark.checkpoint.dir``. When the setting is absent and the master is
-    local, a private temporary folder is created and registered; on a cluster the
-    setting is required, because a machine-local folder is not visible to executors.
+    local, a private temporary folder is created once per Spark context and registered
+    as its checkpoint folder; on a cluster the setting is required, because a
+    machine-local folder is not visible to executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster")
-        root = tempfile.mkdtemp(prefix="docnest-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="docnest-checkpoints-")
+            _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

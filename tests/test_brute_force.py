@@ -135,3 +135,15 @@ def test_date_to_timestamp_ignores_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_co_enrollment_blocks_give_the_same_pairs(spark, small_dir):
+    from docnest.plans import reports
+    from docnest.sources import read_table
+    from tests.compare import spark_rows
+
+    enrollments = read_table(spark, small_dir, "enrollments")
+    plain = reports.co_enrollment_pairs(enrollments, min_shared=3)
+    split = reports.co_enrollment_pairs(enrollments, min_shared=3, block=2)
+    assert spark_rows(plain) == spark_rows(split)
+    assert plain.count() > 0

@@ -104,5 +104,6 @@ def test_collection_reads_only_what_sizes_need(spark, small_dir):
 
 def test_cached_workload_releases_cache(spark, small_dir):
     docs = collections.scan_collection(spark, f"{small_dir}/course_docs.parquet")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
     collections.cached_workload(docs).count()
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) == before
