@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from docnest.functions import array_length, enrolled_student, list_length
 from docnest.operators import top_k, unnest_children
+from docnest.operators.materialize import materialize
 from docnest.plans.migrate import enrich_enrollments
 from docnest.schemas import COURSE_DOCUMENT
-from docnest.session import checkpoint_root, scratch_path
+from docnest.session import scratch_path
 from docnest.sources import read_collection, read_table, read_university, write_collection
 
 DOC_COLUMNS = [f.name for f in COURSE_DOCUMENT.fields]
@@ -157,9 +158,9 @@ def cached_workload(docs: DataFrame, instructor_id: int = 1, department_id: int
     read of the collection.
 
     Only the columns the three queries need are cached -- ids, name and the list's
-    length, not the lists themselves. The combined answer is checkpointed (written to
-    the checkpoint folder) before the cache is released, so the returned DataFrame no
-    longer depends on the cached data.
+    length, not the lists themselves. The combined answer is written as a table in the
+    checkpoint folder before the cache is released, so the returned DataFrame no longer
+    depends on the cached data.
     """
     slim = docs.select("CourseID", "Name", "InstructorID", "DepartmentID",
                        list_length().alias("num_students"))
@@ -175,8 +176,7 @@ def cached_workload(docs: DataFrame, instructor_id: int = 1, department_id: int
         top = (top_k(slim, k, [F.col("num_students").desc(), F.col("CourseID").asc(),
                                          F.col("Name").asc_nulls_last()])
                .select(F.lit("top_courses").alias("query"), "CourseID", "Name", "num_students"))
-        checkpoint_root(docs.sparkSession)
-        answer = sizes.unionByName(names).unionByName(top).checkpoint(eager=True)
+        answer = materialize(sizes.unionByName(names).unionByName(top), "cached-workload")
     finally:
         slim.unpersist()
     return answer
@@ -224,12 +224,14 @@ def cached_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The students table's four columns read with declared types, in parallel."""
     from docnest.sources import scan_table
 
     return scan_table(spark, tables_dir, "students", ["StudentID", "Name", "Age", "DepartmentID"])
 
 
 def scan_table_filtered_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course 7's enrollments, with the course filter applied in the source scan."""
     from docnest.sources import scan_table_filtered
 
     return scan_table_filtered(spark, tables_dir, 7)

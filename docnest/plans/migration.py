@@ -17,8 +17,6 @@ own folder and reports their row counts, observed during the writes.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,15 +109,22 @@ def _committed(spark: SparkSession, base: str) -> set[str]:
 
 
 def _commit(spark: SparkSession, base: str, output: str, documents: int) -> None:
-    row = [(output, documents, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{base}/{COMMIT_LOG}")
+    """Append one row recording ``output`` as completely written."""
+    row = spark.range(1).select(F.lit(output).alias("output"),
+                                F.lit(documents).cast("bigint").alias("documents"),
+                                F.current_timestamp().alias("committed_at"))
+    row.write.mode("append").parquet(f"{base}/{COMMIT_LOG}")
+
 
+def read_published(spark: SparkSession, target: str, collection: str, fmt: str = "parquet",
+                   committed: set[str] | None = None) -> DataFrame:
+    """A collection written by ``migrate_with_quarantine``, only once it is committed.
 
-def read_published(spark: SparkSession, target: str, collection: str, fmt: str = "parquet") -> DataFrame:
-    """A collection written by ``migrate_with_quarantine``, only once it is committed."""
+    ``committed`` may pass the already-read set of committed outputs.
+    """
     base = target.rstrip("/")
-    if collection not in _committed(spark, base):
+    done = committed if committed is not None else _committed(spark, base)
+    if collection not in done:
         raise FileNotFoundError(f"{collection} under {base} is not completely written")
     if collection == QUARANTINE:
         return spark.read.schema(QUARANTINE_SCHEMA).format(fmt).load(f"{base}/{collection}")
@@ -159,10 +164,11 @@ def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet
 def migration_report(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """(collection, documents, quarantined) counted from the committed outputs."""
     base = target.rstrip("/")
-    parts = [read_published(spark, base, name, fmt).select(
+    done = _committed(spark, base)
+    parts = [read_published(spark, base, name, fmt, done).select(
         F.lit(name).alias("collection"), F.lit(1).alias("d"), F.lit(0).alias("q"))
         for name in COLLECTION_ORDER]
-    parts.append(read_published(spark, base, QUARANTINE, fmt).select(
+    parts.append(read_published(spark, base, QUARANTINE, fmt, done).select(
         "collection", F.lit(0).alias("d"), F.lit(1).alias("q")))
     union = parts[0]
     for p in parts[1:]:
