@@ -129,6 +129,37 @@ def reconcile_migration(courses: DataFrame, enrollments: DataFrame, docs: DataFr
     return joined.withColumn("status", status)
 
 
+def course_document_diff(docs: DataFrame, courses: DataFrame, enrollments: DataFrame,
+                         students: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per course, how the stored nested list differs from a fresh nesting of the tables.
+
+    The collection is first reduced to one document per course (as deduplication
+    keeps it); each of its elements and each freshly enriched enrollment is counted per
+    (course, element), and the two counts are compared as multisets: ``added`` elements
+    the tables have beyond the stored list, ``removed`` stored elements the tables no
+    longer give. Grouping by the whole element spreads a large course over all tasks.
+    Returns CourseID, stored, fresh, added, removed for every course in the collection or
+    in the courses table.
+    """
+    kept = deduplicated_documents(docs).select("CourseID", "EnrolledStudents")
+    stored = (kept.select("CourseID", F.explode("EnrolledStudents").alias("e"))
+              .groupBy("CourseID", "e").agg(F.count(F.lit(1)).alias("s")))
+    fresh = (enrich_enrollments(enrollments, students, departments)
+             .join(courses.select("CourseID"), "CourseID", "left_semi")
+             .select("CourseID", enrolled_student().alias("e"))
+             .groupBy("CourseID", "e").agg(F.count(F.lit(1)).alias("f")))
+    both = stored.join(fresh, ["CourseID", "e"], "full").select(
+        "CourseID", F.coalesce("s", F.lit(0)).alias("s"), F.coalesce("f", F.lit(0)).alias("f"))
+    per_course = both.groupBy("CourseID").agg(
+        F.sum("s").alias("stored"), F.sum("f").alias("fresh"),
+        F.sum(F.greatest(F.col("f") - F.col("s"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("s") - F.col("f"), F.lit(0))).alias("removed"))
+    ids = courses.select("CourseID").unionByName(kept.select("CourseID")).distinct()
+    return (ids.join(per_course, "CourseID", "left")
+            .select("CourseID", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                  for c in ("stored", "fresh", "added", "removed")]))
+
+
 def clustered_collection(docs: DataFrame, target: str, partition_by: str = "DepartmentID",
                          sort_by: tuple[str, ...] = ("InstructorID", "CourseID"),
                          bloom_columns: tuple[str, ...] = ("CourseID", "InstructorID"),
@@ -214,6 +245,12 @@ def reconcile_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_migration(t.courses, t.enrollments, scan_collection(spark, _docs_path(tables_dir)))
 
 
+def course_document_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_university(spark, tables_dir)
+    return course_document_diff(scan_collection(spark, _docs_path(tables_dir)), t.courses,
+                                t.enrollments, t.students, t.departments)
+
+
 def clustered_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustered_collection(scan_collection(spark, _docs_path(tables_dir)),
                                 scratch_path(spark, "clustered_collection"))

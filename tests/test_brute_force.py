@@ -147,3 +147,27 @@ def test_co_enrollment_blocks_give_the_same_pairs(spark, small_dir):
     split = reports.co_enrollment_pairs(enrollments, min_shared=3, block=2)
     assert spark_rows(plain) == spark_rows(split)
     assert plain.count() > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_course_document_diff_matches_python(spark, small_dir, odd_dir, which):
+    from docnest.plans import collections
+
+    tables_dir = small_dir if which == "small" else odd_dir
+    fresh = {c: Counter(elems) for c, elems in _nest_expected(tables_dir).items()}
+    docs = _rows(f"{tables_dir}/course_docs.parquet",
+                 "SELECT CourseID, EnrolledStudents, TotalEnrollments, Name, InstructorID FROM $T")
+    best = {}
+    for cid, elems, total, name, inst in docs:
+        key = (-len(elems), -(total if total is not None else -1 << 62),
+               (name is None, name or ""), (inst is None, inst or 0))
+        if cid not in best or key < best[cid][0]:
+            best[cid] = (key, Counter(tuple(e.values()) for e in elems))
+    stored = {c: v[1] for c, v in best.items()}
+    got = {r.CourseID: (r.stored, r.fresh, r.added, r.removed)
+           for r in collections.course_document_diff_job(spark, tables_dir).collect()}
+    assert set(got) == set(fresh) | set(stored)
+    for course in got:
+        s, f = stored.get(course, Counter()), fresh.get(course, Counter())
+        expected = (sum(s.values()), sum(f.values()), sum((f - s).values()), sum((s - f).values()))
+        assert got[course] == expected, course
