@@ -17,6 +17,9 @@ own folder and reports their row counts, observed during the writes.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,11 +156,19 @@ def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet
         QUARANTINE: lambda: quarantined_rows(tables),
     }
     done = _committed(spark, base)
-    for name, build in outputs.items():
-        if name in done:
-            continue
-        documents = _write_counted(build(), f"{base}/{name}", "overwrite", fmt)
-        _commit(spark, base, name, documents)
+    commit_lock = threading.Lock()
+
+    def publish(name: str) -> None:
+        documents = _write_counted(outputs[name](), f"{base}/{name}", "overwrite", fmt)
+        with commit_lock:
+            _commit(spark, base, name, documents)
+
+    # The outputs are independent, so their jobs run side by side; commits to the shared
+    # log are serialised, because concurrent appends to one folder can collide.
+    pending = [name for name in outputs if name not in done]
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        for future in [pool.submit(publish, name) for name in pending]:
+            future.result()
     return migration_report(spark, base, fmt)
 
 
@@ -199,11 +210,16 @@ def course_analytics_report(docs: DataFrame, students: DataFrame, instructors: D
         "top_courses": analytics.top_courses(docs, 10),
     }
     base = target.rstrip("/")
-    rows = []
-    for name, df in results.items():
+
+    def run(name: str) -> tuple[str, int]:
         obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(f"{base}/{name}")
-        rows.append((name, int(obs.get.get("rows", 0))))
+        results[name].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(
+            f"{base}/{name}")
+        return name, int(obs.get.get("rows", 0))
+
+    # Six independent queries: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        rows = list(pool.map(run, results))
     return docs.sparkSession.createDataFrame(rows, "query string, result_rows bigint")
 
 
