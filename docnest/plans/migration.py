@@ -33,7 +33,7 @@ from docnest.plans.migrate import (
     student_documents_unchecked,
     validation_problems,
 )
-from docnest.schemas import COLLECTIONS
+from docnest.schemas import COLLECTIONS, LOAD_ORDER
 from docnest.session import scratch_path
 from docnest.sources import University, read_collection, read_table, read_university, write_collection
 
@@ -249,11 +249,12 @@ def write_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     target = scratch_path(spark, "write_table")
     write_tables(read_university(spark, tables_dir).as_dict(), target)
-    counts = [(name, read_back(spark, target, name).count()) for name in COLLECTIONS_LOAD]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-COLLECTIONS_LOAD = ("departments", "instructors", "students", "courses", "enrollments")
+    parts = [read_back(spark, target, name).select(F.lit(name).alias("table_name"))
+             for name in LOAD_ORDER]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 __all__ = [
     "COLLECTIONS",
