@@ -65,3 +65,11 @@ def approx_course_size_quantiles_job(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_top_courses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_courses(read_university(spark, tables_dir).enrollments)
+
+
+# The exact answer, which the heavy-hitter query returns (its shares are exact).
+APPROX_TOP_COURSES_SQL = """
+SELECT CourseID, COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM enrollments) AS approx_share
+FROM enrollments GROUP BY CourseID
+HAVING COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM enrollments) >= 0.01
+"""

@@ -328,3 +328,48 @@ UNION ALL
 SELECT * FROM (SELECT 'top_courses', CourseID, Name, CAST(len(EnrolledStudents) AS INTEGER)
                FROM course_docs ORDER BY len(EnrolledStudents) DESC, CourseID, Name NULLS LAST LIMIT 10)
 """
+
+_KEPT_DOCUMENTS_CTE = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY CourseID ORDER BY len(EnrolledStudents) DESC,
+                                 TotalEnrollments DESC NULLS LAST, Name ASC NULLS LAST,
+                                 InstructorID ASC NULLS LAST) AS rn
+    FROM course_docs) WHERE rn = 1
+)
+"""
+
+UPSERT_COURSE_DOCUMENTS_SQL = _KEPT_DOCUMENTS_CTE + """
+, added AS (SELECT CourseID, COUNT(*) AS n FROM enrollments GROUP BY CourseID)
+SELECT k.CourseID, CAST(len(k.EnrolledStudents) + COALESCE(a.n, 0) AS INTEGER) AS TotalEnrollments,
+       COALESCE(a.n, 0) AS added
+FROM kept k LEFT JOIN added a ON a.CourseID = k.CourseID
+"""
+
+CLUSTERED_COLLECTION_SQL = "SELECT * FROM course_docs"
+
+COURSE_DOCUMENT_DIFF_SQL = _KEPT_DOCUMENTS_CTE + """
+, stored AS (
+  SELECT CourseID, e, COUNT(*) AS s FROM (SELECT CourseID, UNNEST(EnrolledStudents) AS e FROM kept)
+  GROUP BY CourseID, e
+), fresh AS (
+  SELECT e.CourseID,
+         {'StudentID': s.StudentID, 'Name': s.Name, 'Age': s.Age, 'DepartmentID': s.DepartmentID,
+          'DepartmentName': d.Name, 'EnrollmentDate': CAST(e.EnrollmentDate AS TIMESTAMP)} AS e,
+         COUNT(*) AS f
+  FROM enrollments e
+  LEFT JOIN students s ON s.StudentID = e.StudentID
+  LEFT JOIN departments d ON d.DepartmentID = s.DepartmentID
+  WHERE e.CourseID IN (SELECT CourseID FROM courses)
+  GROUP BY ALL
+), diff AS (
+  SELECT COALESCE(st.CourseID, fr.CourseID) AS CourseID, COALESCE(st.s, 0) AS s, COALESCE(fr.f, 0) AS f
+  FROM stored st FULL JOIN fresh fr ON fr.CourseID = st.CourseID AND fr.e IS NOT DISTINCT FROM st.e
+), ids AS (SELECT CourseID FROM courses UNION SELECT CourseID FROM kept)
+SELECT ids.CourseID,
+       CAST(COALESCE(SUM(s), 0) AS BIGINT) AS stored, CAST(COALESCE(SUM(f), 0) AS BIGINT) AS fresh,
+       CAST(COALESCE(SUM(GREATEST(f - s, 0)), 0) AS BIGINT) AS added,
+       CAST(COALESCE(SUM(GREATEST(s - f, 0)), 0) AS BIGINT) AS removed
+FROM ids LEFT JOIN diff ON diff.CourseID = ids.CourseID
+GROUP BY ids.CourseID
+"""

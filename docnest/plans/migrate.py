@@ -266,3 +266,24 @@ FROM enrollments e
 LEFT JOIN students s ON s.StudentID = e.StudentID
 LEFT JOIN departments d ON d.DepartmentID = s.DepartmentID
 """
+
+NEST_ENROLLMENTS_SQL = """
+WITH enriched AS (
+  SELECT e.CourseID, s.StudentID, s.Name, s.Age, s.DepartmentID, d.Name AS DepartmentName,
+         CAST(e.EnrollmentDate AS TIMESTAMP) AS EnrollmentDate
+  FROM enrollments e
+  LEFT JOIN students s ON s.StudentID = e.StudentID
+  LEFT JOIN departments d ON d.DepartmentID = s.DepartmentID
+), grouped AS (
+  SELECT CourseID,
+         list({'StudentID': StudentID, 'Name': Name, 'Age': Age, 'DepartmentID': DepartmentID,
+               'DepartmentName': DepartmentName, 'EnrollmentDate': EnrollmentDate}
+              ORDER BY StudentID NULLS FIRST, Name NULLS FIRST, Age NULLS FIRST,
+                       DepartmentID NULLS FIRST, DepartmentName NULLS FIRST,
+                       EnrollmentDate NULLS FIRST) AS EnrolledStudents
+  FROM enriched GROUP BY CourseID
+)
+SELECT c.CourseID, COALESCE(g.EnrolledStudents, []) AS EnrolledStudents,
+       CAST(COALESCE(len(g.EnrolledStudents), 0) AS INTEGER) AS TotalEnrollments
+FROM courses c LEFT JOIN grouped g ON g.CourseID = c.CourseID
+"""

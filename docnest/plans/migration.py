@@ -265,3 +265,48 @@ __all__ = [
     "quarantined_rows",
     "read_published",
 ]
+
+
+# SQL stating the reports, over views named like the tables (course_docs the collection).
+MIGRATE_WITH_QUARANTINE_SQL = """
+SELECT 'departments' AS collection, COUNT(*) AS documents, CAST(0 AS BIGINT) AS quarantined
+FROM departments
+UNION ALL SELECT 'instructors', COUNT(*), 0 FROM instructors
+UNION ALL SELECT 'students',
+       COUNT(*) FILTER (WHERE DepartmentID IN (SELECT DepartmentID FROM departments)),
+       COUNT(*) FILTER (WHERE DepartmentID IS NULL
+                        OR DepartmentID NOT IN (SELECT DepartmentID FROM departments))
+FROM students
+UNION ALL SELECT 'courses',
+       COUNT(*) FILTER (WHERE DepartmentID IN (SELECT DepartmentID FROM departments)
+                        AND InstructorID IN (SELECT InstructorID FROM instructors)),
+       COUNT(*) FILTER (WHERE DepartmentID IS NULL OR InstructorID IS NULL
+                        OR DepartmentID NOT IN (SELECT DepartmentID FROM departments)
+                        OR InstructorID NOT IN (SELECT InstructorID FROM instructors))
+FROM courses
+"""
+
+WRITE_TABLE_SQL = """
+SELECT 'departments' AS table_name, COUNT(*) AS row_count FROM departments
+UNION ALL SELECT 'instructors', COUNT(*) FROM instructors
+UNION ALL SELECT 'students', COUNT(*) FROM students
+UNION ALL SELECT 'courses', COUNT(*) FROM courses
+UNION ALL SELECT 'enrollments', COUNT(*) FROM enrollments
+"""
+
+COURSE_ANALYTICS_REPORT_SQL = """
+WITH core AS (
+  SELECT * FROM course_docs WHERE CourseType = 'Core' AND DepartmentName = 'Molecular Systems'
+), covering AS (
+  SELECT i.InstructorID FROM instructors i JOIN core c ON c.InstructorID = i.InstructorID
+  GROUP BY i.InstructorID, i.Name
+  HAVING COUNT(DISTINCT c.CourseID) = (SELECT COUNT(DISTINCT CourseID) FROM core)
+)
+SELECT 'course_roster' AS query, (SELECT COUNT(*) FROM course_docs WHERE CourseID = 7) AS result_rows
+UNION ALL SELECT 'instructor_avg_enrollment', 1
+UNION ALL SELECT 'department_courses', (SELECT COUNT(*) FROM course_docs WHERE DepartmentID = 1)
+UNION ALL SELECT 'students_per_department',
+       (SELECT COUNT(*) FROM (SELECT DISTINCT DepartmentID FROM students))
+UNION ALL SELECT 'instructors_covering_core', (SELECT COUNT(*) FROM covering)
+UNION ALL SELECT 'top_courses', (SELECT LEAST(10, COUNT(*)) FROM course_docs)
+"""
