@@ -165,6 +165,77 @@ def instructor_department_mismatch(courses: DataFrame, instructors: DataFrame) -
             .select("CourseID", "course_department", "InstructorID", "instructor_department"))
 
 
+# Name checks: (issue, Spark predicate on the Name column). Patterns use explicit
+# character classes so their meaning does not depend on locale or Unicode tables.
+NAME_LONG = 100
+NAME_ISSUES = (
+    ("null_name", lambda n: n.isNull()),
+    ("padded", lambda n: n.rlike("^[ \t]|[ \t]$")),
+    ("double_space", lambda n: n.contains("  ")),
+    ("shouting", lambda n: n.rlike("[A-Z]{2}") & ~n.rlike("[a-z]")),
+    ("non_ascii", lambda n: n.rlike("[^\\x00-\\x7F]")),
+    ("too_long", lambda n: F.length(n) > NAME_LONG),
+)
+NAMED_TABLES = ("departments", "instructors", "students", "courses")
+
+
+def name_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Names needing cleanup before they are copied into documents, per table and issue.
+
+    One row per (table_name, issue) with the number of rows having it (0 included):
+    NULL, leading or trailing blanks, a double space, all-capital ASCII text, non-ASCII
+    characters, or more than NAME_LONG characters. The four tables are scanned once,
+    as one union, for their Name column only.
+    """
+    named = None
+    for name in NAMED_TABLES:
+        part = tables[name].select(F.lit(name).alias("table_name"), F.col("Name"))
+        named = part if named is None else named.unionByName(part)
+    n = F.col("Name")
+    counts = named.groupBy("table_name").agg(
+        *[F.count_if(F.coalesce(test(n), F.lit(False))).alias(issue) for issue, test in NAME_ISSUES])
+    stacked = ", ".join(f"'{issue}', `{issue}`" for issue, _ in NAME_ISSUES)
+    per_issue = counts.selectExpr("table_name", f"stack({len(NAME_ISSUES)}, {stacked}) AS (issue, row_count)")
+    every = named.sparkSession.createDataFrame(
+        [(t, i) for t in NAMED_TABLES for i, _ in NAME_ISSUES], "table_name string, issue string")
+    return (every.join(per_issue, ["table_name", "issue"], "left")
+            .select("table_name", "issue", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+
+
+def collection_quality_report(docs: DataFrame) -> DataFrame:
+    """Defects of the course collection, one row per issue with its count.
+
+    documents and elements (totals); repeated_documents (documents beyond one per
+    course); stale_totals (stored count differs from the list's length); empty_lists;
+    unknown_student_elements (elements without a StudentID); null_date_elements; and
+    repeated_student_elements (elements whose known student appears earlier in the same
+    list). Element counts use array functions on each document, so nothing is exploded.
+    """
+    ids = F.col("EnrolledStudents.StudentID")
+    known = F.filter(ids, lambda x: x.isNotNull())
+    per_doc = docs.select(
+        "CourseID",
+        F.array_size("EnrolledStudents").alias("n"),
+        F.col("TotalEnrollments"),
+        F.size(F.filter(ids, lambda x: x.isNull())).alias("unknown"),
+        F.size(F.filter(F.col("EnrolledStudents.EnrollmentDate"), lambda x: x.isNull())).alias("null_date"),
+        (F.size(known) - F.size(F.array_distinct(known))).alias("repeated"))
+    totals = per_doc.agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.sum("n").alias("elements"),
+        (F.count(F.lit(1)) - F.count_distinct("CourseID")).alias("repeated_documents"),
+        F.count_if(~F.col("TotalEnrollments").eqNullSafe(F.col("n"))).alias("stale_totals"),
+        F.count_if(F.col("n") == 0).alias("empty_lists"),
+        F.sum("unknown").alias("unknown_student_elements"),
+        F.sum("null_date").alias("null_date_elements"),
+        F.sum("repeated").alias("repeated_student_elements"))
+    issues = ["documents", "elements", "repeated_documents", "stale_totals", "empty_lists",
+              "unknown_student_elements", "null_date_elements", "repeated_student_elements"]
+    stacked = ", ".join(f"'{i}', `{i}`" for i in issues)
+    return totals.selectExpr(f"stack({len(issues)}, {stacked}) AS (issue, row_count)").select(
+        "issue", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def stale_enrollment_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +243,15 @@ def stale_enrollment_totals_job(spark: SparkSession, tables_dir: str) -> DataFra
         read_collection(spark, f"{tables_dir.rstrip('/')}/course_docs.parquet"))
 
 
+def name_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return name_quality_report(read_university(spark, tables_dir).as_dict())
+
+
+def collection_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection_quality_report(
+        read_collection(spark, f"{tables_dir.rstrip('/')}/course_docs.parquet"))
+
+
 def duplicate_enrollments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_enrollments(read_table(spark, tables_dir, "enrollments"))
 
@@ -265,3 +345,43 @@ SELECT c.CourseID, c.DepartmentID AS course_department, c.InstructorID,
 FROM courses c JOIN instructors i ON i.InstructorID = c.InstructorID
 WHERE c.DepartmentID IS DISTINCT FROM i.DepartmentID
 """
+
+NAME_QUALITY_REPORT_SQL = """
+WITH named AS (
+  SELECT 'departments' AS table_name, Name FROM departments
+  UNION ALL SELECT 'instructors', Name FROM instructors
+  UNION ALL SELECT 'students', Name FROM students
+  UNION ALL SELECT 'courses', Name FROM courses
+), flags AS (
+  SELECT table_name,
+         Name IS NULL AS null_name,
+         COALESCE(regexp_matches(Name, '^[ \t]|[ \t]$'), false) AS padded,
+         COALESCE(contains(Name, '  '), false) AS double_space,
+         COALESCE(regexp_matches(Name, '[A-Z]{2}') AND NOT regexp_matches(Name, '[a-z]'), false) AS shouting,
+         COALESCE(regexp_matches(Name, '[^\x00-\x7F]'), false) AS non_ascii,
+         COALESCE(length(Name) > 100, false) AS too_long
+  FROM named
+)
+SELECT table_name, issue, COUNT(*) FILTER (WHERE flag) AS row_count
+FROM flags UNPIVOT (flag FOR issue IN (null_name, padded, double_space, shouting, non_ascii, too_long))
+GROUP BY table_name, issue
+"""
+
+COLLECTION_QUALITY_REPORT_SQL = """
+WITH d AS (
+  SELECT CourseID, TotalEnrollments, len(EnrolledStudents) AS n,
+         len(list_filter(EnrolledStudents, lambda x: x.StudentID IS NULL)) AS unknown,
+         len(list_filter(EnrolledStudents, lambda x: x.EnrollmentDate IS NULL)) AS null_date,
+         len(list_filter(EnrolledStudents, lambda x: x.StudentID IS NOT NULL))
+           - len(list_distinct(list_transform(EnrolledStudents, lambda x: x.StudentID))) AS repeated
+  FROM course_docs
+)
+SELECT 'documents' AS issue, COUNT(*) AS row_count FROM d
+UNION ALL SELECT 'elements', SUM(n) FROM d
+UNION ALL SELECT 'repeated_documents', COUNT(*) - COUNT(DISTINCT CourseID) FROM d
+UNION ALL SELECT 'stale_totals', COUNT(*) FILTER (WHERE TotalEnrollments IS DISTINCT FROM n) FROM d
+UNION ALL SELECT 'empty_lists', COUNT(*) FILTER (WHERE n = 0) FROM d
+UNION ALL SELECT 'unknown_student_elements', SUM(unknown) FROM d
+UNION ALL SELECT 'null_date_elements', SUM(null_date) FROM d
+UNION ALL SELECT 'repeated_student_elements', SUM(repeated) FROM d
+"""
