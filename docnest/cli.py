@@ -45,12 +45,14 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def describe(name: str, job: Callable) -> str:
-    """First docstring line of the job, or of the function it wraps."""
+    """First sentence of the job's docstring, or of the function it wraps."""
     module = sys.modules[job.__module__]
     for fn in (job, getattr(module, name, None)):
         doc = inspect.getdoc(fn) if fn is not None else None
         if doc:
-            return doc.splitlines()[0]
+            paragraph = " ".join(doc.split("\n\n")[0].split())
+            end = paragraph.find(". ")
+            return paragraph if end < 0 else paragraph[: end + 1]
     return ""
 
 
