@@ -6,7 +6,7 @@ from docnest.operators.lookup import (
     raise_if_any,
     sized_broadcast,
 )
-from docnest.operators.nesting import nest_children, unnest_children
+from docnest.operators.nesting import nest_children, nest_children_bucketed, unnest_children
 from docnest.operators.division import divide
 from docnest.operators.ranking import dense_rank_within, top_k, top_k_per_group
 
@@ -16,6 +16,7 @@ __all__ = [
     "dense_rank_within",
     "divide",
     "nest_children",
+    "nest_children_bucketed",
     "raise_if_any",
     "sized_broadcast",
     "top_k",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnest.functions import date_to_timestamp, enrolled_student
-from docnest.operators import dangling, nest_children, raise_if_any, sized_broadcast
+from docnest.operators import dangling, nest_children, nest_children_bucketed, raise_if_any, sized_broadcast
 from docnest.schemas import ENROLLED_FIELDS, PRIMARY_KEYS
 from docnest.sources import read_table, read_university
 
@@ -146,6 +146,27 @@ def nest_enrollments(courses: DataFrame, enrollments: DataFrame, students: DataF
     return nested.select("CourseID", "EnrolledStudents", "TotalEnrollments")
 
 
+# Elements per bucket document in the bucketed layout.
+DEFAULT_BUCKET_SIZE = 10_000
+
+
+def bucketed_enrollments(courses: DataFrame, enrollments: DataFrame, students: DataFrame,
+                         departments: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Nested enrollments in bounded buckets: (CourseID, bucket, buckets,
+    EnrolledStudents, TotalEnrollments), one document per bucket.
+
+    The one-list-per-course layout puts a course's whole list in one value, assembled by
+    one task. This layout keeps each document near ``bucket_size`` elements and builds a
+    large course's buckets in parallel; concatenating a course's buckets gives the same
+    multiset of elements as ``nest_enrollments``. TotalEnrollments is the bucket's length.
+    """
+    enriched = enrich_enrollments(enrollments, students, departments)
+    out = nest_children_bucketed(courses.select("CourseID"), enriched, "CourseID",
+                                 enrolled_student(), "EnrolledStudents", bucket_size)
+    return out.select("CourseID", "bucket", "buckets", "EnrolledStudents",
+                      F.col("EnrolledStudentsCount").alias("TotalEnrollments"))
+
+
 def course_documents_unchecked(courses: DataFrame, departments: DataFrame, instructors: DataFrame,
                                enrollments: DataFrame, students: DataFrame) -> DataFrame:
     names = sized_broadcast(department_names(departments).drop("__dept_found"))
@@ -222,6 +243,11 @@ def nest_enrollments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nest_enrollments(t.courses, t.enrollments, t.students, t.departments)
 
 
+def bucketed_enrollments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return bucketed_enrollments(t.courses, t.enrollments, t.students, t.departments)
+
+
 def course_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return course_documents(t.courses, t.departments, t.instructors, t.enrollments, t.students)

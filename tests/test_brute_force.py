@@ -171,3 +171,28 @@ def test_course_document_diff_matches_python(spark, small_dir, odd_dir, which):
         s, f = stored.get(course, Counter()), fresh.get(course, Counter())
         expected = (sum(s.values()), sum(f.values()), sum((f - s).values()), sum((s - f).values()))
         assert got[course] == expected, course
+
+
+@pytest.mark.parametrize("bucket_size", [7, 1000, 100000])
+def test_buckets_reassemble_to_one_list_per_course(spark, odd_dir, bucket_size):
+    from docnest.sources import read_university
+
+    uni = read_university(spark, odd_dir)
+    whole = {r.CourseID: Counter(tuple(e) for e in r.EnrolledStudents)
+             for r in migrate.nest_enrollments(uni.courses, uni.enrollments, uni.students,
+                                               uni.departments).collect()}
+    rows = migrate.bucketed_enrollments(uni.courses, uni.enrollments, uni.students,
+                                        uni.departments, bucket_size).collect()
+    joined = {}
+    buckets = defaultdict(set)
+    for r in rows:
+        joined.setdefault(r.CourseID, Counter()).update(tuple(e) for e in r.EnrolledStudents)
+        buckets[r.CourseID].add((r.bucket, r.buckets))
+        assert r.TotalEnrollments == len(r.EnrolledStudents)
+        assert [tuple(e) for e in r.EnrolledStudents] == sorted(
+            (tuple(e) for e in r.EnrolledStudents), key=lambda t: tuple((v is not None, v) for v in t))
+    assert joined == whole
+    for course, seen in buckets.items():
+        n = sum(whole[course].values())
+        expected = max(1, -(-n // bucket_size))
+        assert {b for b, _ in seen} <= set(range(expected)) and {m for _, m in seen} == {expected}
