@@ -6,6 +6,7 @@ from docnest.sources.tables import (
     read_jdbc_table,
     read_table,
     read_university,
+    read_university_jdbc,
     scan_table,
     scan_table_filtered,
     write_tables,
@@ -17,6 +18,7 @@ __all__ = [
     "read_jdbc_table",
     "read_table",
     "read_university",
+    "read_university_jdbc",
     "scan_table",
     "scan_table_filtered",
     "write_collection",

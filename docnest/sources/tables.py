@@ -54,6 +54,26 @@ def read_university(spark: SparkSession, tables_dir: str, fmt: str = "parquet")
     return University(**{name: read_table(spark, tables_dir, name, fmt) for name in LOAD_ORDER})
 
 
+# Columns to split each table's JDBC read by. Enrollments split by StudentID, which is
+# spread evenly, rather than CourseID, where one course can hold a large share of rows.
+JDBC_SPLIT_COLUMNS = {
+    "departments": None,
+    "instructors": "InstructorID",
+    "students": "StudentID",
+    "courses": "CourseID",
+    "enrollments": "StudentID",
+}
+
+
+def read_university_jdbc(spark: SparkSession, url: str, *, num_partitions: int = 8,
+                         properties: dict | None = None) -> University:
+    """Read all five tables from a database over JDBC, each split into key ranges."""
+    return University(**{
+        name: read_jdbc_table(spark, url, name, partition_column=JDBC_SPLIT_COLUMNS[name],
+                              num_partitions=num_partitions, properties=properties)
+        for name in LOAD_ORDER})
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, *,
                     partition_column: str | None = None, num_partitions: int = 8,
                     properties: dict | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A hand-sized university with the awkward cases: NULL ages and dates, a repeated
+"""A hand-sized university, made up for the tests, with the awkward cases: NULL ages and dates, a repeated
 enrollment, an unknown student, an enrollment in an unknown course, an instructor in a
 department that does not exist, twin course names and a course without enrollments."""
 

@@ -107,3 +107,19 @@ def test_cached_workload_releases_cache(spark, small_dir):
     before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
     collections.cached_workload(docs).count()
     assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) == before
+
+
+def test_migration_reads_tables_over_jdbc(spark, odd_dir, tmp_dir):
+    from docnest.plans import migration
+    from docnest.sources import read_university_jdbc
+
+    url = "jdbc:derby:memory:docnest_migration;create=true"
+    files = read_university(spark, odd_dir)
+    write_tables(files.as_dict(), url, mode="overwrite")
+    over_jdbc = read_university_jdbc(spark, url, num_partitions=3)
+    assert over_jdbc.enrollments.rdd.getNumPartitions() == 3
+    for name, df in over_jdbc.as_dict().items():
+        assert df.schema == files.as_dict()[name].schema, name
+    from_jdbc = migration.migrate_with_quarantine(over_jdbc, os.path.join(tmp_dir, "a"))
+    from_files = migration.migrate_with_quarantine(files, os.path.join(tmp_dir, "b"))
+    assert sorted(from_jdbc.collect()) == sorted(from_files.collect())
