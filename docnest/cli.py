@@ -78,8 +78,8 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from docnest.session import build_session
 
-    spark = build_session(args.master or "local[*]") if args.master or not SparkSession.getActiveSession() \
-        else SparkSession.getActiveSession()
+    active = SparkSession.getActiveSession()
+    spark = active if active is not None and not args.master else build_session(args.master or "local[*]")
     result = jobs[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
