@@ -2,6 +2,7 @@
 
 from docnest.operators.lookup import (
     BrokenReferenceError,
+    bounded_broadcast,
     dangling,
     raise_if_any,
     sized_broadcast,
@@ -12,6 +13,7 @@ from docnest.operators.ranking import dense_rank_within, top_k, top_k_per_group
 
 __all__ = [
     "BrokenReferenceError",
+    "bounded_broadcast",
     "dangling",
     "dense_rank_within",
     "divide",

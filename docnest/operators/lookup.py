@@ -30,6 +30,15 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return df
 
 
+def bounded_broadcast(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is known to be at most ``row_bound``
+    (for example a table built from a driver-side size) and that bound is small enough.
+
+    No job runs: the bound comes from how ``df`` was built.
+    """
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
 def dangling(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose ``key`` is NULL or matches no ``parent`` key.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnest.functions import draw, draw_between
-from docnest.operators import sized_broadcast
+from docnest.operators import bounded_broadcast
 from docnest.sources import read_university, write_tables
 
 DEFAULT_SEED = 2024
@@ -66,23 +66,27 @@ def generate_students(spark: SparkSession, n: int, n_departments: int,
 
 
 def generate_courses(spark: SparkSession, n: int, instructors: DataFrame,
-                     seed: int = DEFAULT_SEED) -> DataFrame:
+                     seed: int = DEFAULT_SEED, n_instructors: int | None = None) -> DataFrame:
     """Core courses 1..n named ``Course_<id>``; each draws a department among those with
-    instructors, then one of that department's instructors."""
+    instructors, then one of that department's instructors.
+
+    ``n_instructors``, when the caller knows it, bounds the instructor table's size.
+    """
     staffed = instructors.groupBy("DepartmentID").agg(F.count(F.lit(1)).alias("dept_size"))
     staffed = staffed.withColumn("dept_rank", F.row_number().over(Window.orderBy("DepartmentID")))
     n_staffed = staffed.count()
     if n_staffed == 0:
         raise ValueError("no department has an instructor")
+    n_instructors = n_instructors if n_instructors is not None else instructors.count()
     ranked = instructors.select(
         "InstructorID", "DepartmentID",
         F.row_number().over(Window.partitionBy("DepartmentID").orderBy("InstructorID")).alias("inst_rank"))
     ids = spark.range(1, n + 1).withColumnRenamed("id", "CourseID")
     placed = (ids.withColumn("dept_rank", draw_between(seed, "course_department", 1, n_staffed, "CourseID"))
-              .join(sized_broadcast(staffed), "dept_rank")
+              .join(bounded_broadcast(staffed, n_staffed), "dept_rank")
               .withColumn("inst_rank", (F.pmod(draw(seed, "course_instructor", "CourseID"),
                                                F.col("dept_size")) + 1).cast("int")))
-    taught = placed.join(sized_broadcast(ranked), ["DepartmentID", "inst_rank"])
+    taught = placed.join(bounded_broadcast(ranked, n_instructors), ["DepartmentID", "inst_rank"])
     return taught.select(
         "CourseID", F.concat(F.lit("Course_"), F.col("CourseID").cast("string")).alias("Name"),
         "DepartmentID", "InstructorID", F.lit("Core").alias("CourseType"))
@@ -115,7 +119,8 @@ def _course_quotas(spark: SparkSession, n_courses: int, seed: int) -> DataFrame:
     # One row per block of QUOTA_BLOCK courses: a small table.
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("block_start", F.coalesce(F.sum("block_quota").over(before), F.lit(0)))
-    return (courses.join(sized_broadcast(blocks.select("block", "block_start")), "block")
+    n_blocks = -(-n_courses // QUOTA_BLOCK)
+    return (courses.join(bounded_broadcast(blocks.select("block", "block_start"), n_blocks), "block")
             .select("CourseID", "quota", (F.col("block_start") + F.col("offset")).alias("start")))
 
 
@@ -180,7 +185,7 @@ def generate_university(spark: SparkSession, departments: DataFrame, n_instructo
         "departments": depts,
         "instructors": instructors,
         "students": generate_students(spark, n_students, n_departments, seed),
-        "courses": generate_courses(spark, n_courses, instructors, seed),
+        "courses": generate_courses(spark, n_courses, instructors, seed, n_instructors),
         "enrollments": generate_enrollments(spark, n_students, n_courses, seed),
     }
 
@@ -219,7 +224,7 @@ def generate_students_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generate_courses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _sizes(spark, tables_dir)
     instructors = generate_instructors(spark, s["instructors"], s["departments"])
-    return generate_courses(spark, s["courses"], instructors)
+    return generate_courses(spark, s["courses"], instructors, n_instructors=s["instructors"])
 
 
 def generate_base_enrollments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
