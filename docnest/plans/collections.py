@@ -90,8 +90,10 @@ def upsert_course_documents(docs: DataFrame, enrollments: DataFrame, students: D
     written to ``target``; returns (CourseID, TotalEnrollments, added) read back from it.
     """
     base = deduplicated_documents(docs).drop("copies")
+    # Deduplication keeps every course id, so the key-only side is read from the input.
+    doc_ids = docs.select("CourseID").distinct()
     enriched = (enrich_enrollments(enrollments, students, departments)
-                .join(base.select("CourseID"), "CourseID", "left_semi"))
+                .join(doc_ids, "CourseID", "left_semi"))
     new = enriched.groupBy("CourseID").agg(F.collect_list(enrolled_student()).alias("__new"))
     empty = F.array().cast(COURSE_DOCUMENT["EnrolledStudents"].dataType)
     merged = (base.join(new, "CourseID", "left")
@@ -100,7 +102,7 @@ def upsert_course_documents(docs: DataFrame, enrollments: DataFrame, students: D
               .withColumn("TotalEnrollments", array_length("EnrolledStudents")))
     write_collection(merged.select(*DOC_COLUMNS), target, mode=mode)
     back = read_collection(docs.sparkSession, target, collection="courses")
-    added = (enrollments.join(base.select("CourseID"), "CourseID", "left_semi")
+    added = (enrollments.join(doc_ids, "CourseID", "left_semi")
              .groupBy("CourseID").agg(F.count(F.lit(1)).alias("added")))
     return (back.join(added, "CourseID", "left")
             .select("CourseID", "TotalEnrollments",
