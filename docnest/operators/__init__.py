@@ -9,7 +9,7 @@ from docnest.operators.lookup import (
 )
 from docnest.operators.nesting import nest_children, nest_children_bucketed, unnest_children
 from docnest.operators.division import divide
-from docnest.operators.ranking import dense_rank_within, top_k, top_k_per_group
+from docnest.operators.ranking import dense_rank_within, row_number_in_blocks, top_k, top_k_per_group
 
 __all__ = [
     "BrokenReferenceError",
@@ -20,6 +20,7 @@ __all__ = [
     "nest_children",
     "nest_children_bucketed",
     "raise_if_any",
+    "row_number_in_blocks",
     "sized_broadcast",
     "top_k",
     "top_k_per_group",

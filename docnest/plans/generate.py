@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnest.functions import draw, draw_between
-from docnest.operators import bounded_broadcast
+from docnest.operators import bounded_broadcast, row_number_in_blocks
 from docnest.sources import read_university, write_tables
 
 DEFAULT_SEED = 2024
@@ -78,9 +78,8 @@ def generate_courses(spark: SparkSession, n: int, instructors: DataFrame,
     if n_staffed == 0:
         raise ValueError("no department has an instructor")
     n_instructors = n_instructors if n_instructors is not None else instructors.count()
-    ranked = instructors.select(
-        "InstructorID", "DepartmentID",
-        F.row_number().over(Window.partitionBy("DepartmentID").orderBy("InstructorID")).alias("inst_rank"))
+    ranked = row_number_in_blocks(instructors.select("InstructorID", "DepartmentID"),
+                                  ["DepartmentID"], "InstructorID", QUOTA_BLOCK, "inst_rank")
     ids = spark.range(1, n + 1).withColumnRenamed("id", "CourseID")
     placed = (ids.withColumn("dept_rank", draw_between(seed, "course_department", 1, n_staffed, "CourseID"))
               .join(bounded_broadcast(staffed, n_staffed), "dept_rank")

@@ -106,3 +106,18 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 60), st.sampled_from([1, 2, None])), min_size=1, max_size=40,
+                unique_by=lambda r: r[0]), st.integers(1, 7))
+def test_row_number_in_blocks_matches_a_sort(spark, rows, block):
+    from docnest.operators import row_number_in_blocks
+
+    df = spark.createDataFrame(rows, "id bigint, g bigint")
+    got = {r.id: r.rank for r in row_number_in_blocks(df, ["g"], "id", block).collect()}
+    expected = {}
+    for group in {g for _, g in rows}:
+        for i, ident in enumerate(sorted(x for x, g in rows if g == group), start=1):
+            expected[ident] = i
+    assert got == expected
