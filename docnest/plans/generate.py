@@ -39,11 +39,12 @@ QUOTA_BLOCK = 4096
 def generate_departments(departments: DataFrame) -> DataFrame:
     """Source department names numbered 1.. in ascending source DepartmentID.
 
-    The departments table is a small fixed dimension, so a single ordered window over
-    it is cheap.
+    Positions are computed in blocks of ids (``row_number_in_blocks``), so no single
+    task sorts the whole table.
     """
-    w = Window.orderBy(F.col("DepartmentID").asc_nulls_first())
-    return departments.select(F.row_number().over(w).cast("bigint").alias("DepartmentID"), "Name")
+    ranked = row_number_in_blocks(departments.select("DepartmentID", "Name"), [], "DepartmentID",
+                                  QUOTA_BLOCK, "__position")
+    return ranked.select(F.col("__position").cast("bigint").alias("DepartmentID"), "Name")
 
 
 def generate_instructors(spark: SparkSession, n: int, n_departments: int,
