@@ -123,3 +123,17 @@ def test_migration_reads_tables_over_jdbc(spark, odd_dir, tmp_dir):
     from_jdbc = migration.migrate_with_quarantine(over_jdbc, os.path.join(tmp_dir, "a"))
     from_files = migration.migrate_with_quarantine(files, os.path.join(tmp_dir, "b"))
     assert sorted(from_jdbc.collect()) == sorted(from_files.collect())
+
+
+def test_cached_workload_reads_the_cache_not_the_files(spark, small_dir, monkeypatch):
+    plans = []
+
+    def capture(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return spark.createDataFrame(df.collect(), df.schema)
+
+    monkeypatch.setattr(collections, "materialize", capture)
+    docs = collections.scan_collection(spark, f"{small_dir}/course_docs.parquet")
+    collections.cached_workload(docs).collect()
+    # Each of the three queries scans the cached projection.
+    assert plans[0].count("InMemoryTableScan") == 3
