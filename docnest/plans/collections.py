@@ -165,7 +165,7 @@ def course_document_diff(docs: DataFrame, courses: DataFrame, enrollments: DataF
 def clustered_collection(docs: DataFrame, target: str, partition_by: str = "DepartmentID",
                          sort_by: tuple[str, ...] = ("InstructorID", "CourseID"),
                          bloom_columns: tuple[str, ...] = ("CourseID", "InstructorID"),
-                         mode: str = "errorifexists") -> DataFrame:
+                         mode: str = "errorifexists", num_partitions: int | None = None) -> DataFrame:
     """Rewrite the collection partitioned by ``partition_by`` and sorted by ``sort_by``.
 
     Range partitioning on (partition column, sort columns) spreads even the largest
@@ -173,11 +173,14 @@ def clustered_collection(docs: DataFrame, target: str, partition_by: str = "Depa
     min/max statistics per row group, and Parquet bloom filters on the lookup columns
     let equality lookups skip row groups. A NULL partition value gets its own folder.
     Returns the collection read back with the declared schema (partition column BIGINT).
+    ``num_partitions`` fixes the number of ranges; by default adaptive execution sizes
+    them from the data.
     """
     spark = docs.sparkSession
     keys = [partition_by, *sort_by]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = docs.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = (docs.repartitionByRange(num_partitions, *keys) if num_partitions
+              else docs.repartitionByRange(*keys))
+    laid_out = ranged.sortWithinPartitions(*keys)
     writer = laid_out.write.mode(mode).partitionBy(partition_by)
     for col in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")

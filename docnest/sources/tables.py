@@ -138,11 +138,12 @@ def scan_table_filtered(spark: SparkSession, source: str, course_id: int = 7, *,
 
 
 def write_tables(tables: dict[str, DataFrame], target: str, *, mode: str = "errorifexists",
-                 fmt: str = "parquet", batch_size: int = 10000,
+                 fmt: str = "parquet", batch_size: int = 10000, max_connections: int = 16,
                  properties: dict | None = None) -> list[tuple[str, int]]:
     """Bulk-load tables into a folder or a JDBC database, parents before children.
 
-    JDBC writes are batched (``batchsize``) and create columns with the declared types.
+    JDBC writes are batched (``batchsize``), open at most ``max_connections`` connections
+    at once (one per write partition), and create columns with the declared types.
     Returns ``(table_name, rows written)`` per table, counted by an observation on the
     write itself rather than a second scan.
     """
@@ -157,6 +158,7 @@ def write_tables(tables: dict[str, DataFrame], target: str, *, mode: str = "erro
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if target.startswith("jdbc:"):
             (observed.write.mode(mode).option("batchsize", batch_size)
+             .option("numPartitions", max_connections)
              .option("createTableColumnTypes", JDBC_COLUMN_TYPES[name])
              .options(**(properties or {})).jdbc(target, name))
         else:
