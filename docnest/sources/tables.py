@@ -154,11 +154,12 @@ def write_tables(tables: dict[str, DataFrame], target: str, *, mode: str = "erro
         if name not in tables:
             continue
         df = conform(tables[name], name)
+        if target.startswith("jdbc:"):
+            df = df.coalesce(max_connections)
         obs = Observation(f"write_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if target.startswith("jdbc:"):
             (observed.write.mode(mode).option("batchsize", batch_size)
-             .option("numPartitions", max_connections)
              .option("createTableColumnTypes", JDBC_COLUMN_TYPES[name])
              .options(**(properties or {})).jdbc(target, name))
         else:
