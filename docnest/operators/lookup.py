@@ -43,11 +43,12 @@ def dangling(child: DataFrame, parent: DataFrame, key: str, parent_key: str | No
     """Rows of ``child`` whose ``key`` is NULL or matches no ``parent`` key.
 
     A left anti join keeps a row with a NULL key, since NULL equals nothing; only the
-    parent's key column is read.
+    parent's distinct keys are read, and broadcast after a size check.
     """
     pk = parent_key or key
-    keys = parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
-    return child.join(keys, child[key] == keys["__parent_key"], "left_anti")
+    keys = (parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+            .distinct())
+    return child.join(sized_broadcast(keys), child[key] == keys["__parent_key"], "left_anti")
 
 
 def raise_if_any(problems: DataFrame, what: str, sample: int = 20) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnest.functions import array_length, enrolled_student, list_length
-from docnest.operators import top_k, unnest_children
+from docnest.operators import sized_broadcast, top_k, unnest_children
 from docnest.operators.materialize import materialize
 from docnest.plans.migrate import enrich_enrollments
 from docnest.schemas import COURSE_DOCUMENT
@@ -91,7 +91,7 @@ def upsert_course_documents(docs: DataFrame, enrollments: DataFrame, students: D
     """
     base = deduplicated_documents(docs).drop("copies")
     # Deduplication keeps every course id, so the key-only side is read from the input.
-    doc_ids = docs.select("CourseID").distinct()
+    doc_ids = sized_broadcast(docs.select("CourseID").distinct())
     enriched = (enrich_enrollments(enrollments, students, departments)
                 .join(doc_ids, "CourseID", "left_semi"))
     new = enriched.groupBy("CourseID").agg(F.collect_list(enrolled_student()).alias("__new"))
@@ -147,7 +147,7 @@ def course_document_diff(docs: DataFrame, courses: DataFrame, enrollments: DataF
     stored = (kept.select("CourseID", F.explode("EnrolledStudents").alias("e"))
               .groupBy("CourseID", "e").agg(F.count(F.lit(1)).alias("s")))
     fresh = (enrich_enrollments(enrollments, students, departments)
-             .join(courses.select("CourseID"), "CourseID", "left_semi")
+             .join(sized_broadcast(courses.select("CourseID")), "CourseID", "left_semi")
              .select("CourseID", enrolled_student().alias("e"))
              .groupBy("CourseID", "e").agg(F.count(F.lit(1)).alias("f")))
     both = stored.join(fresh, ["CourseID", "e"], "full").select(
