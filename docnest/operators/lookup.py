@@ -5,10 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it is proven to hold at most this many rows;
-# callers project it to the few columns the join needs first.
+# A dimension side is broadcast only when it is proven small: at most this many bytes by
+# a row-width estimate from its schema, and never more than DEFAULT_BROADCAST_ROWS rows.
+# Callers project it to the few columns the join needs first.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Assumed in-memory width of a value, by type name, for the broadcast bound.
+_WIDTHS = {"bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "double": 8, "float": 4,
+           "boolean": 1, "date": 4, "timestamp": 8, "timestamp_ntz": 8, "string": 48}
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row of ``df``: fixed widths for scalars, 48 for text, 256 for
+    nested values, plus a per-row overhead of 16."""
+    return 16 + sum(_WIDTHS.get(f.dataType.simpleString(), 256) for f in df.schema.fields)
+
+
+def broadcast_row_limit(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> int:
+    return min(DEFAULT_BROADCAST_ROWS, max(1, max_bytes // row_width(df)))
+
 
 class BrokenReferenceError(ValueError):
     """Raised when rows refer to missing or NULL parent keys (or keys repeat)."""
@@ -18,25 +34,29 @@ class BrokenReferenceError(ValueError):
         self.rows = rows or []
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The bound is proven with a bounded count (``limit(max_rows + 1)``), so a dimension
-    that has grown past it falls back to a shuffle join, where adaptive execution can
-    still split a skewed key or convert to a broadcast at run time.
+    ``max_rows`` defaults to what fits DEFAULT_BROADCAST_BYTES at the schema's estimated
+    row width. The bound is proven with a bounded count (``limit(max_rows + 1)``), so a
+    dimension that has grown past it falls back to a shuffle join, where adaptive
+    execution can still split a skewed key or convert to a broadcast at run time.
     """
+    if max_rows is None:
+        max_rows = broadcast_row_limit(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
-def bounded_broadcast(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, row_bound: int, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is known to be at most ``row_bound``
     (for example a table built from a driver-side size) and that bound is small enough.
 
     No job runs: the bound comes from how ``df`` was built.
     """
-    return F.broadcast(df) if row_bound <= max_rows else df
+    limit = max_rows if max_rows is not None else broadcast_row_limit(df)
+    return F.broadcast(df) if row_bound <= limit else df
 
 
 def dangling(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

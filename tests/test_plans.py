@@ -3,6 +3,8 @@ joins, and partial aggregation before the shuffles of the heavy groupings."""
 
 import inspect
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from docnest.plans import analytics, approximate, collections, generate, migrate, quality, reports
@@ -42,3 +44,18 @@ def test_per_group_top_k_limits_before_shuffle(spark, small_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from docnest.operators.lookup import broadcast_row_limit, sized_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    joined = spark.range(100).join(sized_broadcast(small), F.col("id") == F.col("k"))
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert broadcast_row_limit(small) == 2_000_000
+    named = spark.createDataFrame([(1, "x")], "k bigint, name string")
+    assert broadcast_row_limit(named) == 64 * 1024 * 1024 // (16 + 8 + 48)
+    over = sized_broadcast(spark.range(50).withColumnRenamed("id", "k"), max_rows=10)
+    plan = (spark.range(100).join(over, F.col("id") == F.col("k"))
+            ._jdf.queryExecution().optimizedPlan().toString())
+    assert "broadcast" not in plan.lower()
