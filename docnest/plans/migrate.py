@@ -179,11 +179,29 @@ def course_documents_unchecked(courses: DataFrame, departments: DataFrame, instr
                     "InstructorName", "CourseType", "EnrolledStudents", "TotalEnrollments"))
 
 
+def oversized_lists(courses: DataFrame, enrollments: DataFrame, max_list_length: int) -> DataFrame:
+    """(CourseID, list_length) of courses whose nested list would exceed the limit.
+
+    Counted from the enrollments (pre-aggregated per course), without building a list.
+    """
+    counts = (enrollments.groupBy("CourseID").agg(F.count(F.lit(1)).alias("list_length"))
+              .where(F.col("list_length") > max_list_length))
+    return counts.join(sized_broadcast(courses.select("CourseID").distinct()), "CourseID", "left_semi")
+
+
 def course_documents(courses: DataFrame, departments: DataFrame, instructors: DataFrame,
-                     enrollments: DataFrame, students: DataFrame) -> DataFrame:
-    """Full course documents; fails if a course's department or instructor is NULL or unknown."""
+                     enrollments: DataFrame, students: DataFrame,
+                     max_list_length: int | None = None) -> DataFrame:
+    """Full course documents; fails if a course's department or instructor is NULL or unknown.
+
+    With ``max_list_length`` (for a store that limits document size) it also fails,
+    before anything is built, if a course has more enrollments than that.
+    """
     raise_if_any(broken_course_references(courses, departments, instructors),
                  "courses refer to missing departments or instructors")
+    if max_list_length is not None:
+        raise_if_any(oversized_lists(courses, enrollments, max_list_length),
+                     f"courses with more than {max_list_length} enrollments")
     return course_documents_unchecked(courses, departments, instructors, enrollments, students)
 
 

@@ -30,6 +30,7 @@ from docnest.plans.migrate import (
     course_documents_unchecked,
     department_documents,
     instructor_documents,
+    oversized_lists,
     student_documents_unchecked,
     validation_problems,
 )
@@ -52,15 +53,19 @@ def _write_counted(df: DataFrame, location: str, mode: str, fmt: str) -> int:
 
 
 def migrate_university(tables: University, target: str, mode: str = "errorifexists",
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet", max_list_length: int | None = None) -> DataFrame:
     """Validate, then write departments, instructors, students and courses collections.
 
     Fails with the offending keys, writing nothing, if a primary key repeats or a
     student's department or a course's department or instructor is NULL or unknown.
-    Returns (collection, documents written).
+    With ``max_list_length``, a course with more enrollments than a document may hold
+    also aborts the migration before writing. Returns (collection, documents written).
     """
     t = tables.as_dict()
     raise_if_any(validation_problems(t), "migration aborted before writing")
+    if max_list_length is not None:
+        raise_if_any(oversized_lists(tables.courses, tables.enrollments, max_list_length),
+                     f"migration aborted: courses with more than {max_list_length} enrollments")
     docs = {
         "departments": department_documents(tables.departments),
         "instructors": instructor_documents(tables.instructors),

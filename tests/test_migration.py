@@ -108,3 +108,14 @@ def test_migrate_with_quarantine_on_given_tables(spark, small_dir, tmp_dir):
         if name in report:
             documents, quarantined = report[name]
             assert documents + quarantined == df.count(), name
+
+
+def test_list_length_limit_fails_before_writing(spark, tmp_dir):
+    uni = tiny_university(spark)
+    target = os.path.join(tmp_dir, "out")
+    with pytest.raises(BrokenReferenceError) as err:
+        migration.migrate_university(uni, target, max_list_length=2)
+    assert [r.CourseID for r in err.value.rows] == [1]
+    assert not os.path.exists(target)
+    report = migration.migrate_university(uni, target, max_list_length=3).collect()
+    assert {r.collection for r in report} == {"departments", "instructors", "students", "courses"}
