@@ -3,10 +3,13 @@
 Nodes are the two key columns of an edge table (for enrollments: students and
 courses). Every right-side node starts labelled with its own id; each round gives every
 left-side node the smallest label among its neighbours, then every right-side node the
-smallest label among its left neighbours, then shortcuts labels one hop (a label is
-itself a right-side id, so ``label(label(x))`` is another candidate). Labels only
-decrease, and the loop stops when a round changes none; the left-side labels of that
-round are then final. Each round is two joins and two pre-aggregated groupings, and
+smallest label among its left neighbours, then shortcuts labels by pointer jumping: a
+label is itself a right-side id, so ``label(label(x))`` is another candidate, and
+composing the label map with itself JUMPS times lets a label travel 2**JUMPS steps up
+its chain in one round. Jumping repeats (each step written as a table, so plans stay
+small) until a step changes nothing, at most JUMPS times; the jumps only touch the
+right-side label table, never the edges. Labels only decrease, and the loop stops when a round changes none; the
+left-side labels of that round are then final. Each round is two joins and two pre-aggregated groupings, and
 its results are written as tables in the checkpoint folder, so the lineage stays one
 round long and a lost executor only recomputes part of one round.
 """
@@ -16,9 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docnest.operators.lookup import sized_broadcast
+from docnest.operators.lookup import bounded_broadcast, sized_broadcast
 from docnest.operators.materialize import materialize
 
+# Most pointer-jumping steps per round (each doubles how far a label can travel).
+JUMPS = 8
+
+
+def _changed(new: DataFrame, old: DataFrame, right: str) -> bool:
+    """Whether any label in ``new`` is smaller than in ``old``."""
+    return (new.join(old.withColumnRenamed("label", "__old"), right)
+            .where(F.col("label") < F.col("__old")).limit(1).count()) > 0
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str, component: str = "component",
                          max_rounds: int = 1000) -> DataFrame:
@@ -28,19 +40,26 @@ def bipartite_components(edges: DataFrame, left: str, right: str, component: str
         "component-edges")
     labels = materialize(pairs.select(right).distinct().withColumn("label", F.col(right)),
                          "component-labels")
+    n_right = labels.count()
     for _ in range(max_rounds):
         left_labels = materialize(
             pairs.join(sized_broadcast(labels), right).groupBy(left).agg(F.min("label").alias("label")),
             "component-left")
         spread = (pairs.join(left_labels, left)
                   .groupBy(right).agg(F.min("label").alias("label")))
-        hop = spread.select(F.col(right).alias("__via"), F.col("label").alias("__hop"))
-        jumped = (spread.join(sized_broadcast(hop), spread["label"] == hop["__via"], "left")
-                  .select(right, F.least("label", F.coalesce("__hop", "label")).alias("label")))
-        new_labels = materialize(jumped, "component-labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "__old"), right)
-                   .where(F.col("label") < F.col("__old")).limit(1).count())
+        new_labels = materialize(spread, "component-labels")
+        for _ in range(JUMPS):
+            hop = new_labels.select(F.col(right).alias("__via"), F.col("label").alias("__hop"))
+            jumped = materialize(
+                new_labels.join(bounded_broadcast(hop, n_right), new_labels["label"] == hop["__via"], "left")
+                .select(right, F.least("label", F.coalesce("__hop", "label")).alias("label")),
+                "component-labels")
+            moved = _changed(jumped, new_labels, right)
+            new_labels = jumped
+            if not moved:
+                break
+        changed = _changed(new_labels, labels, right)
         labels = new_labels
-        if changed == 0:
+        if not changed:
             return left_labels.withColumnRenamed("label", component)
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
