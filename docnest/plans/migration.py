@@ -107,7 +107,7 @@ def _valid_parts(tables: University):
     return students, courses
 
 
-def _committed(spark: SparkSession, base: str) -> set[str]:
+def committed_outputs(spark: SparkSession, base: str) -> set[str]:
     """Names of the outputs recorded as complete in the commit log under ``base``."""
     path = f"{base}/{COMMIT_LOG}"
     # Creates an empty log on first use; save mode "ignore" leaves an existing one alone.
@@ -116,7 +116,7 @@ def _committed(spark: SparkSession, base: str) -> set[str]:
     return {r.output for r in log.select("output").distinct().collect()}
 
 
-def _commit(spark: SparkSession, base: str, output: str, documents: int) -> None:
+def commit_output(spark: SparkSession, base: str, output: str, documents: int) -> None:
     """Append one row recording ``output`` as completely written."""
     row = spark.range(1).select(F.lit(output).alias("output"),
                                 F.lit(documents).cast("bigint").alias("documents"),
@@ -131,7 +131,7 @@ def read_published(spark: SparkSession, target: str, collection: str, fmt: str =
     ``committed`` may pass the already-read set of committed outputs.
     """
     base = target.rstrip("/")
-    done = committed if committed is not None else _committed(spark, base)
+    done = committed if committed is not None else committed_outputs(spark, base)
     if collection not in done:
         raise FileNotFoundError(f"{collection} under {base} is not completely written")
     if collection == QUARANTINE:
@@ -160,13 +160,13 @@ def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet
                                                       tables.enrollments, tables.students),
         QUARANTINE: lambda: quarantined_rows(tables),
     }
-    done = _committed(spark, base)
+    done = committed_outputs(spark, base)
     commit_lock = threading.Lock()
 
     def publish(name: str) -> None:
         documents = _write_counted(outputs[name](), f"{base}/{name}", "overwrite", fmt)
         with commit_lock:
-            _commit(spark, base, name, documents)
+            commit_output(spark, base, name, documents)
 
     # The outputs are independent, so their jobs run side by side; commits to the shared
     # log are serialised, because concurrent appends to one folder can collide.
@@ -180,7 +180,7 @@ def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet
 def migration_report(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """(collection, documents, quarantined) counted from the committed outputs."""
     base = target.rstrip("/")
-    done = _committed(spark, base)
+    done = committed_outputs(spark, base)
     parts = [read_published(spark, base, name, fmt, done).select(
         F.lit(name).alias("collection"), F.lit(1).alias("d"), F.lit(0).alias("q"))
         for name in COLLECTION_ORDER]

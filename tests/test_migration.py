@@ -73,7 +73,7 @@ def test_restart_replaces_partial_outputs(spark, tmp_dir):
     # students folder holding stale rows and a courses folder of the wrong shape.
     target = os.path.join(tmp_dir, "restarted")
     uni.departments.write.parquet(f"{target}/departments")
-    migration._commit(spark, target, "departments", 3)
+    migration.commit_output(spark, target, "departments", 3)
     uni.students.withColumn("DepartmentName", F.lit("stale")).write.parquet(f"{target}/students")
     uni.courses.write.parquet(f"{target}/courses")
     with pytest.raises(FileNotFoundError):
