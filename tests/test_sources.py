@@ -137,3 +137,25 @@ def test_cached_workload_reads_the_cache_not_the_files(spark, small_dir, monkeyp
     collections.cached_workload(docs).collect()
     # Each of the three queries scans the cached projection.
     assert plans[0].count("InMemoryTableScan") == 3
+
+
+def test_clustered_files_are_sorted_and_keep_statistics(spark, odd_dir, tmp_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    docs = collections.scan_collection(spark, f"{odd_dir}/course_docs.parquet")
+    target = os.path.join(tmp_dir, "clustered")
+    collections.clustered_collection(docs, target)
+    files = glob.glob(os.path.join(target, "DepartmentID=*", "*.parquet"))
+    assert files
+    for path in files:
+        pf = pq.ParquetFile(path)
+        table = pf.read(columns=["InstructorID", "CourseID"]).to_pylist()
+        keys = [((r["InstructorID"] is not None, r["InstructorID"]), r["CourseID"]) for r in table]
+        assert keys == sorted(keys), path
+        names = [pf.metadata.row_group(0).column(i).path_in_schema
+                 for i in range(pf.metadata.num_columns)]
+        for column in ("CourseID", "InstructorID"):
+            stats = pf.metadata.row_group(0).column(names.index(column)).statistics
+            assert stats is not None and stats.has_null_count, (path, column)
