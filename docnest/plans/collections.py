@@ -18,7 +18,7 @@ from docnest.operators.materialize import materialize
 from docnest.plans.migrate import enrich_enrollments
 from docnest.schemas import COURSE_DOCUMENT
 from docnest.session import scratch_path
-from docnest.sources import read_collection, read_table, read_university, write_collection
+from docnest.sources import read_collection, read_university, write_collection
 
 DOC_COLUMNS = [f.name for f in COURSE_DOCUMENT.fields]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docnest.functions import date_to_timestamp, enrolled_student
 from docnest.operators import dangling, nest_children, nest_children_bucketed, raise_if_any, sized_broadcast
-from docnest.schemas import ENROLLED_FIELDS, PRIMARY_KEYS
+from docnest.schemas import PRIMARY_KEYS
 from docnest.sources import read_table, read_university
 
 

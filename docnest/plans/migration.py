@@ -34,7 +34,7 @@ from docnest.plans.migrate import (
     student_documents_unchecked,
     validation_problems,
 )
-from docnest.schemas import COLLECTIONS, LOAD_ORDER
+from docnest.schemas import LOAD_ORDER
 from docnest.session import scratch_path
 from docnest.sources import University, read_collection, read_table, read_university, write_collection
 
@@ -261,16 +261,6 @@ def write_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         union = union.unionByName(part)
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
-__all__ = [
-    "COLLECTIONS",
-    "course_analytics_report",
-    "migrate_university",
-    "migrate_with_quarantine",
-    "migration_report",
-    "quarantined_rows",
-    "read_published",
-]
-
 
 # SQL stating the reports, over views named like the tables (course_docs the collection).
 MIGRATE_WITH_QUARANTINE_SQL = """
