@@ -26,11 +26,26 @@ RECOMMENDED_CONF = {
 }
 
 
+# Stream state kept in RocksDB on local disk rather than on the JVM heap.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "docnest",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB, for streams whose distinct
+    (course, student) state outgrows executor memory; it must be chosen before a
+    stream's first start.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
+    if rocksdb_state:
+        conf.update(ROCKSDB_STATE)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions is not None:
