@@ -33,10 +33,10 @@ from docnest.operators.materialize import materialize
 from docnest.session import scratch_path
 
 START, END, TOTALS = np.uint64(1), np.uint64(2), np.uint64(3)  # hashes set aside
-# Pairs a task holds before it merges equal ones, and sends to one shard in a row.
+# Pairs a task holds before it merges equal ones, and texts whose pairs make up one shard.
 HELD_PAIRS = 1 << 22
-SHARD_BITS = 6
-PAIR = np.dtype([("key", "<u8"), ("n", "<u4")])
+TEXTS_PER_SHARD = 4096
+PAIR = np.dtype([("key", "<u8"), ("n", "<f4")])
 WORD = np.dtype([("key", "<u8"), ("count", "<f8"), ("before", "<f8"), ("backoff", "<f8")])
 WORD_FIGURES = ("count", "before", "once", "twice", "more")
 
@@ -84,7 +84,7 @@ def _count_pairs(shards: int):
         for batch in batches:
             for _, data, bounds in lots(batch.column(0)):
                 before, tokens, _ = token_pairs(data, bounds)
-                held.append((before, tokens, np.ones(len(tokens), np.uint32)))
+                held.append((before, tokens, np.ones(len(tokens), np.uint64)))
                 size += len(tokens)
                 if size > HELD_PAIRS:
                     yield from send(*_merge(*map(np.concatenate, zip(*held))))
@@ -122,16 +122,15 @@ def _map_array(folder: str, name: str, kind: np.dtype) -> np.ndarray:
 def _store_pairs(folder: str):
     """Add up one shard, store it, and pass on the figures of its words."""
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = None
+        parts, new = [], 0
         for batch in batches:
             for i in range(batch.num_rows):
-                part = [np.frombuffer(batch.column(name)[i].as_buffer(), kind)
-                        for name, kind in (("first", "<u8"), ("second", "<u8"), ("n", "<u4"))]
-                held = [part] if merged is None else [*merged, part]
-                # Merging only once the new parts outweigh the merged one keeps the work in proportion.
-                merged = held if len(held) < 2 or sum(len(p[0]) for p in held[1:]) < len(held[0][0]) else [
-                    _merge(*map(np.concatenate, zip(*held)))]
-        first, second, n = _merge(*map(np.concatenate, zip(*merged)))
+                parts.append([np.frombuffer(batch.column(name)[i].as_buffer(), "<u8")
+                              for name in ("first", "second", "n")])
+                new += len(parts[-1][0])
+                if new > max(HELD_PAIRS, len(parts[0][0])):
+                    parts, new = [_merge(*map(np.concatenate, zip(*parts)))], 0
+        first, second, n = _merge(*map(np.concatenate, zip(*parts)))
         stored = np.empty(len(n), PAIR)
         stored["key"], stored["n"] = pair_key(first, second), n
         stored.sort(order="key")
@@ -150,7 +149,7 @@ def _store_pairs(folder: str):
     return run
 
 
-def _store_words(folder: str, shards: int, discounts: list[float]):
+def _store_words(folder: str, discounts: list[float]):
     """Rows of word figures, all of one shard, to a sorted array with back-off weights."""
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -177,40 +176,49 @@ def discounts_of(n: list[int]) -> list[float]:
 
 @dataclass(frozen=True)
 class BigramModel:
-    """Where a trained model lies, and its totals: tokens, distinct tokens, distinct pairs, texts."""
+    """Where a trained model lies, and its totals: tokens, distinct tokens, distinct pairs, texts.
+
+    ``discounts`` apply to pairs; ``single_discounts`` to how many words precede a word, with
+    ``spread`` the share of probability they set free for all words alike.
+    """
 
     folder: str
     shards: int
     discounts: list[float]
+    single_discounts: list[float]
+    spread: float
     tokens: int
     vocabulary: int
     pairs: int
     texts: int
 
 
-def train(docs: DataFrame, text_col: str = "text", shard_bits: int = SHARD_BITS) -> BigramModel:
+def train(docs: DataFrame, text_col: str = "text", texts_per_shard: int = TEXTS_PER_SHARD) -> BigramModel:
     """Count all texts of ``docs`` and store the model in the session's shared folder.
 
-    NULL and empty texts count as a text without words, that is one END token. The number of
-    shards, 2 ** ``shard_bits``, sets how much of the pairs one task holds.
+    NULL and empty texts count as a text without words, that is one END token. An empty table
+    gives a model under which all tokens are equally likely.
     """
-    spark, shards = docs.sparkSession, 1 << shard_bits
-    folder = scratch_path(spark, "bigrams")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    shards = docs.count() // texts_per_shard + 1
+    folder = scratch_path(docs.sparkSession, "bigrams")
     pairs = (docs.select(F.col(text_col).cast("string").alias("text"))
              .mapInArrow(_count_pairs(shards), "shard long, first binary, second binary, n binary"))
     columns = ", ".join(f"{name} long" for name in WORD_FIGURES)
     figures = pairs.groupBy("shard").applyInArrow(_store_pairs(folder), f"word long, {columns}")
     words = materialize(figures.groupBy("word").agg(*[F.sum(name).alias(name) for name in WORD_FIGURES]), "bigram-words")
     real = words.where(F.col("word") != int(TOTALS))
-    totals = words.where(F.col("word") == int(TOTALS)).first()
-    discounts = discounts_of([totals[name] for name in WORD_FIGURES[:4]] if totals else [0] * 4)
-    tokens, vocabulary, distinct = real.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1)), F.sum("before")).first()
-    shard = F.pmod("word", F.lit(shards))
-    (real.groupBy(shard.alias("shard")).applyInArrow(_store_words(folder, shards, discounts), "shard long, words long")
-     .write.format("noop").mode("overwrite").save())
-    ends = real.where(F.col("word") == int(END)).first()
-    return BigramModel(folder, shards, discounts, tokens or 0, vocabulary, distinct or 0, ends["count"] if ends else 0)
+    of_pairs = words.where(F.col("word") == int(TOTALS)).first()
+    discounts = discounts_of([of_pairs[name] for name in WORD_FIGURES[:4]] if of_pairs else [0] * 4)
+    row = real.agg(F.sum("count").alias("tokens"), F.sum("before").alias("pairs"), F.count_if(F.col("count") > 0).alias("vocabulary"),
+                   F.sum(F.when(F.col("word") == int(END), F.col("count"))).alias("texts"),
+                   *[F.count_if(F.col("before") == i).alias(f"before_{i}") for i in range(1, 5)]).first()
+    before = [row[f"before_{i}"] for i in range(1, 5)]
+    single, pairs_seen = discounts_of(before), row["pairs"] or 0
+    freed = single[0] * before[0] + single[1] * before[1] + single[2] * (row["vocabulary"] - before[0] - before[1])
+    (real.groupBy(F.pmod("word", F.lit(shards)).alias("shard"))
+     .applyInArrow(_store_words(folder, discounts), "shard long, words long").write.format("noop").mode("overwrite").save())
+    return BigramModel(folder, shards, discounts, single, freed / pairs_seen if pairs_seen else 1.0, row["tokens"] or 0,
+                       row["vocabulary"], pairs_seen, row["texts"] or 0)
 
 
 class _Lookup:
@@ -237,18 +245,20 @@ class _Lookup:
                 found[own[hit]] = stored[at[hit]]
         return found[place]
 
+    @staticmethod
+    def _discount(n: np.ndarray, discounts: list[float]) -> np.ndarray:
+        return np.array([0.0, *discounts])[np.minimum(n, 3).astype(np.int64)]
+
     def probabilities(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each token after the word before it, and the token's count."""
         model = self.model
         word, context = self.find("words", WORD, tokens), self.find("words", WORD, before)
         n = self.find("pairs", PAIR, pair_key(before, tokens))["n"].astype(np.float64)
-        # Single words: the share of distinct pairs a word ends, the discounted part spread evenly.
-        spread = 0.5 * model.vocabulary / max(model.pairs, 1) if model.pairs else 1.0
-        single = np.maximum(word["before"] - 0.5, 0) / max(model.pairs, 1) + spread / (model.vocabulary + 1)
+        single = word["before"] - self._discount(word["before"], model.single_discounts)
+        single = single / max(model.pairs, 1) + model.spread / (model.vocabulary + 1)
         seen = np.where(before == START, model.texts, context["count"])
-        discount = np.array([0.0, *model.discounts])[np.minimum(n, 3).astype(np.int64)]
         with np.errstate(divide="ignore", invalid="ignore"):
-            paired = (n - discount + context["backoff"] * single) / seen
+            paired = (n - self._discount(n, model.discounts) + context["backoff"] * single) / seen
         return np.where(seen > 0, paired, single), word["count"]
 
 

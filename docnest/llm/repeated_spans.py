@@ -30,46 +30,56 @@ from docnest.llm.text import read_table
 from docnest.operators.materialize import materialize
 
 LENGTH = 200
-GRAM = 64
+GRAM = 32
 # Bytes of stretches refined together.
 REFINED_BYTES = 1 << 21
 
 
 def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """Position of the first smallest value among each ``width`` neighbours, by doubling."""
-    best, size = np.arange(len(values)), 1
+    best, size = np.arange(len(values), dtype=np.int32), 1
     while size < width:
         step = min(size, width - size)
-        left, right = best[:-step], best[step:]
-        best = np.where(values[right] < values[left], right, left)
+        later = values[step:] < values[:-step]
+        best = np.where(later, best[step:], best[:-step])
+        values = np.where(later, values[step:], values[:-step])
         size += step
     return best
 
 
-def stretches(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(gram hash, first window, last window) of each stretch of one text."""
+def stretches(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """(text row, gram hash, first window, last window) of each stretch in a lot of texts.
+
+    Windows are given by their first byte in the lot; none crosses from one text to the next.
+    """
+    row = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return row[:0], np.zeros(0, np.uint64), row[:0], row[:0]
     grams = byte_grams(data, gram)
     chosen = smallest_in_window(grams, length - gram + 1)
-    first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
-    return grams[chosen[first]], first, np.concatenate((first[1:], [len(chosen)])) - 1
+    inside = row[:len(chosen)] == row[length - 1:]
+    new = np.ones(len(chosen), bool)
+    new[1:] = (chosen[1:] != chosen[:-1]) | (row[1:len(chosen)] != row[:len(chosen) - 1])
+    first = np.flatnonzero(new & inside)
+    closes = np.ones(len(chosen), bool)
+    closes[:-1] = new[1:] | ~inside[1:]
+    return row[first], grams[chosen[first]], first, np.flatnonzero(closes & inside)
 
 
 def _list_stretches(length: int, gram: int):
+    """Rows (id, version, text) to their stretches, windows counted from the start of the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, bounds in lots(batch.column(1)):
-                found = []
-                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    text = data[a:b]
-                    hashes, first, last = stretches(text, length, gram)
-                    raw = text.tobytes()
-                    whole = np.array([xxhash.xxh3_64_intdigest(raw[x:y]) for x, y in zip(first.tolist(), (last + length).tolist())], np.uint64)
-                    found.append((np.full(len(first), at + i), hashes.view(np.int64), whole.view(np.int64), first, last))
-                row, *columns = map(np.concatenate, zip(*found))
-                yield pa.record_batch([batch.column(0).take(pa.array(row)), *map(pa.array, columns)],
-                                      ["doc", "gram", "whole", "first", "last"])
+            for at, data, bounds in lots(batch.column(2)):
+                row, grams, first, last = stretches(data, bounds, length, gram)
+                raw = data.tobytes()
+                whole = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())],
+                                 np.uint64)
+                rows = pa.array(at + row)
+                yield pa.record_batch([
+                    batch.column(0).take(rows), batch.column(1).take(rows), pa.array(grams.view(np.int64)),
+                    pa.array(whole.view(np.int64)), pa.array((first - bounds[row]).astype(np.int32)),
+                    pa.array((last - bounds[row]).astype(np.int32))], ["id", "version", "gram", "whole", "first", "last"])
     return run
 
 
@@ -91,17 +101,14 @@ def repeated_windows(texts: list[bytes], copies: np.ndarray, length: int) -> lis
     active, compared = np.arange(n), 8
     while compared < length:
         step = min(compared, length - compared)
-        # Only suffixes that share a bucket can still be told apart.
-        active = active[np.bincount(bucket[active])[bucket[active]] > 1]
+        active = active[np.bincount(bucket[active])[bucket[active]] > 1]  # the others are unlike any already
         pair = bucket[active] << 32 | bucket[active + step]
-        refined = bucket.copy()
-        refined[active] = np.unique(pair, return_inverse=True)[1] + int(bucket.max()) + 1
-        bucket = np.concatenate(([0], np.unique(refined[:n], return_inverse=True)[1] + 1))[1:]
-        bucket = np.concatenate((bucket, np.zeros(length, np.int64)))
+        bucket[active] = np.unique(pair, return_inverse=True)[1] + (int(bucket.max()) + 1)
         compared += step
     inside = np.arange(n) + length <= np.repeat(ends, sizes)
-    weight = np.bincount(bucket[:n][inside], np.repeat(copies, sizes)[inside], int(bucket.max()) + 1)
-    repeated = inside & (weight[bucket[:n]] > 1)
+    bucket = bucket[:n]
+    weight = np.bincount(bucket[inside], np.repeat(copies, sizes)[inside], int(bucket.max()) + 1)
+    repeated = inside & (weight[bucket] > 1)
     return [repeated[e - s:e - length + 1] for s, e in zip(sizes, ends)]
 
 
@@ -138,15 +145,16 @@ def _refine(length: int):
 
 
 def _cut_stretches(length: int):
-    """Rows (text, grams, wholes, firsts, lasts) to the stretches' bytes."""
+    """Rows (text, places) to the bytes of the stretches at these places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 text = (batch.column("text")[i].as_py() or "").encode()
                 places = batch.column("places")[i].as_py()
-                yield pa.record_batch([
-                    pa.array([p["gram"] for p in places]), pa.array([p["whole"] for p in places]),
-                    pa.array([text[p["first"]:p["last"] + length] for p in places], pa.binary())], ["gram", "whole", "body"])
+                yield pa.record_batch(
+                    [pa.array([p[name] for p in places], pa.int64()) for name in ("gram", "whole", "copies")]
+                    + [pa.array([text[p["first"]:p["last"] + length] for p in places], pa.binary())],
+                    ["gram", "whole", "copies", "body"])
     return run
 
 
@@ -182,9 +190,38 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("version", F.xxhash64("text"))
-    key = F.struct("id", "version").alias("doc")
-    found = materialize(texts.dropDuplicates(["id", "version"]) if False else texts.select(key, "text").mapInArrow(
-        _list_stretches(length, gram), f"doc struct<id: {id_type}, version: bigint>, gram long, whole long, first int, last int"),
-        "stretches")
-    return found
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    found = materialize(texts.mapInArrow(
+        _list_stretches(length, gram), f"id {id_type}, version long, gram long, whole long, first int, last int"), "stretches")
+    grams = materialize(found.groupBy("gram").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+                        .where("n > 1").select("gram", F.expr("low = high").alias("alike")), "repeated-grams")
+    members = materialize(found.join(grams, "gram"), "repeated-stretches")
+
+    mixed = members.where("NOT alike")
+    places = (mixed.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "version", "first", "last")).alias("at"))
+              .groupBy("at.id", "at.version")
+              .agg(F.collect_list(F.struct("gram", "whole", "copies", "at.first", "at.last")).alias("places")))
+    bodies = (_with_text(texts, places, "inner").select("text", "places")
+              .mapInArrow(_cut_stretches(length), "gram long, whole long, copies long, body binary"))
+    spans = (bodies.repartition("gram").sortWithinPartitions("gram")
+             .mapInArrow(_refine(length), "gram long, whole long, from long, to long"))
+    windows = (mixed.join(spans, ["gram", "whole"])
+               .select("id", "version", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
+               .unionByName(members.where("alike").select("id", "version", F.col("first").cast("long").alias("from"),
+                                                          F.col("last").cast("long").alias("to"))))
+    by_text = windows.groupBy("id", "version").agg(F.collect_list(F.struct("from", "to")).alias("windows"))
+    return (_with_text(texts, by_text, "left").select("id", "text", "windows")
+            .mapInArrow(_remove(length), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+            .withColumnRenamed("id", id_col))
+
+
+def _with_text(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join what was found to its text; rows repeating id and text all match."""
+    found = found.withColumnsRenamed({"id": "__id", "version": "__version"})
+    return texts.join(found, texts["id"].eqNullSafe(found["__id"]) & (texts["version"] == found["__version"]), how)
+
+
+def repeated_spans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of all ``documents`` without their repeated passages."""
+    cleaned = remove_repeated_spans(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
