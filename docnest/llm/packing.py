@@ -12,6 +12,7 @@ whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -28,26 +29,62 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Ids held before a task packs them; unfilled sequences move on to the next lot.
 LOT_TOKENS = 1 << 22
-# Distinct words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+# Distinct words whose ids a task remembers; most rare ones never return.
+KNOWN_WORDS = 250_000
+PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
 PIECES = "id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordIds(dict):
-    """Token ids of white-space separated words, encoded when first met."""
+    """Token ids, as bytes, of white-space separated words, encoded when first met.
+
+    The tokenizer parts letters from the punctuation after them, so a word made of both is
+    put together from the ids of its letters and of its tail.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.stems: dict[str, bytes] = {}
+        self.tails = {"": b""}
+        suffix = tokenizer.model.end_of_word_suffix
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _encode_stems(self, stems: list[str]) -> None:
+        """Encode words made of letters only together, and part them where the ids end a word."""
+        for at in range(0, len(stems), 512):
+            part = stems[at:at + 512]
+            ids = self._encode([" ".join(part)])[0]
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(part):
+                raw = ids.tobytes()
+                self.stems.update((word, raw[4 * a:4 * b]) for word, a, b in zip(part, [0, *ends], ends))
+            else:
+                self.stems.update((word, own.tobytes()) for word, own in zip(part, self._encode(part)))
 
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self))
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            encoded = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, encoded))
+            self.stems.clear()
+        letters, others = [], []
+        for word in set(chain.from_iterable(texts)).difference(self):
+            text = word.decode()
+            stem = text.rstrip(PUNCTUATION)
+            if stem.isalpha():
+                letters.append((word, stem.lower() if stem.isascii() else stem, text[len(stem):]))
+            else:
+                others.append(word)
+        self._encode_stems(list({stem for _, stem, _ in letters}.difference(self.stems)))
+        new = list({tail for _, _, tail in letters}.difference(self.tails))
+        self.tails.update((tail, ids.tobytes()) for tail, ids in zip(new, self._encode(new)))
+        stems, tails = self.stems, self.tails
+        self.update([(word, stems[stem] + tails[tail]) for word, stem, tail in letters])
+        self.update((word, ids.tobytes()) for word, ids in zip(others, self._encode([word.decode() for word in others])))
 
 
 def encode_documents(words: WordIds, texts: list[str | None], end_id: int) -> list[np.ndarray]:
