@@ -23,7 +23,7 @@ GRAM_BYTES = 3
 BUCKETS = 1 << 14
 # At most this many labelled documents are used to fit the target model.
 LABELLED_ROWS = 50_000
-# Weight, per character, below which a labelled good document counts as an outlier.
+# Share of the labelled good documents that are not outliers.
 ACCEPTED_SHARE = 0.999
 
 
@@ -115,8 +115,8 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """(id, n_grams, log_weight, key, selected) for every row of ``docs``.
 
     ``labels`` has columns ``id_col`` and quality (1 for good). The number of documents drawn
-    is the number whose weight per n-gram reaches that of ACCEPTED_SHARE of the good ones;
-    which ones are drawn is decided by Gumbel top-k. Noise comes from a hash of the id and
+    is the number whose weight per n-gram lies near those of the good ones, outliers (beyond
+    ACCEPTED_SHARE) and a margin included; which ones are drawn is decided by Gumbel top-k. Noise comes from a hash of the id and
     ``seed``, so reruns agree. Texts without n-grams have weight 0. Without labelled good
     documents nothing can be told apart and every document is selected.
     """
@@ -125,10 +125,11 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     scored = materialize(importance_weights(docs, good, id_col, text_col, length, buckets)
                          .withColumn("key", F.col("log_weight") - F.log(-F.log(noise))), "importance")
     rate = F.col("log_weight") / F.greatest("n_grams", F.lit(1))
-    limit = (scored.join(good.distinct(), id_col, "left_semi")
-             .agg(F.percentile_approx(rate, 1 - ACCEPTED_SHARE, 10_000)).first()[0])
-    if limit is None:
+    spread = (scored.join(good.distinct(), id_col, "left_semi")
+              .agg(F.percentile_approx(rate, [0.5, 1 - ACCEPTED_SHARE], 10_000)).first()[0])
+    if not spread:
         return scored.withColumn("selected", F.lit(True))
+    limit = 2 * spread[1] - spread[0]  # as far again below the outliers as these are below the middle
     drawn = scored.where(rate >= limit).count()
     return scored.withColumn("selected", F.col("key") >= kth_largest(scored, "key", drawn))
 

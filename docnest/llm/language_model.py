@@ -199,7 +199,8 @@ def train(docs: DataFrame, text_col: str = "text", texts_per_shard: int = TEXTS_
     NULL and empty texts count as a text without words, that is one END token. An empty table
     gives a model under which all tokens are equally likely.
     """
-    shards = docs.count() // texts_per_shard + 1
+    # A power of two, so that signed and unsigned hashes fall into the same shards.
+    shards = 1 << (docs.count() // texts_per_shard).bit_length()
     folder = scratch_path(docs.sparkSession, "bigrams")
     pairs = (docs.select(F.col(text_col).cast("string").alias("text"))
              .mapInArrow(_count_pairs(shards), "shard long, first binary, second binary, n binary"))
