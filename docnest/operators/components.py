@@ -32,16 +32,18 @@ def _changed(new: DataFrame, old: DataFrame, right: str) -> bool:
             .where(F.col("label") < F.col("__old")).limit(1).count()) > 0
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, component: str = "component",
-                         max_rounds: int = 1000) -> DataFrame:
-    """For every distinct ``left`` node, the smallest ``right`` id in its component."""
+def bipartite_components(edges: DataFrame, left: str, right: str, component: str = "component") -> DataFrame:
+    """For every distinct ``left`` node, the smallest ``right`` id in its component.
+
+    Labels only ever decrease, so the rounds come to an end by themselves.
+    """
     pairs = materialize(
         edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct(),
         "component-edges")
     labels = materialize(pairs.select(right).distinct().withColumn("label", F.col(right)),
                          "component-labels")
     n_right = labels.count()
-    for _ in range(max_rounds):
+    while True:
         left_labels = materialize(
             pairs.join(sized_broadcast(labels), right).groupBy(left).agg(F.min("label").alias("label")),
             "component-left")
@@ -62,4 +64,3 @@ def bipartite_components(edges: DataFrame, left: str, right: str, component: str
         labels = new_labels
         if not changed:
             return left_labels.withColumnRenamed("label", component)
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

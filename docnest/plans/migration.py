@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,21 +46,25 @@ QUARANTINE_SCHEMA = "collection string, row_id bigint, reason string, record str
 COMMIT_SCHEMA = "output string, documents bigint, committed_at timestamp"
 
 
-def _write_counted(df: DataFrame, location: str, mode: str, fmt: str) -> int:
+def _write_counted(df: DataFrame, location: str, mode: str, fmt: str, collection: str,
+                   options: dict | None = None) -> int:
     obs = Observation()
     write_collection(df.observe(obs, F.count(F.lit(1)).alias("documents")), location,
-                     mode=mode, fmt=fmt)
+                     mode=mode, fmt=fmt, collection=collection, options=options)
     return int(obs.get.get("documents", 0))
 
 
 def migrate_university(tables: University, target: str, mode: str = "errorifexists",
-                       fmt: str = "parquet", max_list_length: int | None = None) -> DataFrame:
+                       fmt: str = "parquet", max_list_length: int | None = None,
+                       options: dict | None = None) -> DataFrame:
     """Validate, then write departments, instructors, students and courses collections.
 
     Fails with the offending keys, writing nothing, if a primary key repeats or a
     student's department or a course's department or instructor is NULL or unknown.
     With ``max_list_length``, a course with more enrollments than a document may hold
-    also aborts the migration before writing. Returns (collection, documents written).
+    also aborts the migration before writing. With a document-store ``fmt``, each collection
+    is written under its own name and ``options`` go to the connector. Returns (collection,
+    documents written).
     """
     t = tables.as_dict()
     raise_if_any(validation_problems(t), "migration aborted before writing")
@@ -74,7 +79,7 @@ def migrate_university(tables: University, target: str, mode: str = "errorifexis
                                               tables.enrollments, tables.students),
     }
     base = target.rstrip("/")
-    counts = [(name, _write_counted(docs[name], f"{base}/{name}", mode, fmt))
+    counts = [(name, _write_counted(docs[name], f"{base}/{name}", mode, fmt, name, options))
               for name in COLLECTION_ORDER]
     return tables.departments.sparkSession.createDataFrame(counts, "collection string, documents bigint")
 
@@ -107,6 +112,18 @@ def _valid_parts(tables: University):
     return students, courses
 
 
+def migrate_valid_subset(tables: University, target: str, fmt: str = "parquet",
+                         options: dict | None = None) -> DataFrame:
+    """Run the all-or-nothing migration over the students and courses whose keys are valid,
+    and return the course documents read back from ``target``.
+
+    Enrollments stay whole: one of a student left out keeps only its date.
+    """
+    students, courses = _valid_parts(tables)
+    migrate_university(replace(tables, students=students, courses=courses), target, fmt=fmt, options=options)
+    return read_collection(tables.departments.sparkSession, f"{target.rstrip('/')}/courses", fmt=fmt, options=options)
+
+
 def committed_outputs(spark: SparkSession, base: str) -> set[str]:
     """Names of the outputs recorded as complete in the commit log under ``base``."""
     path = f"{base}/{COMMIT_LOG}"
@@ -164,7 +181,7 @@ def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet
     commit_lock = threading.Lock()
 
     def publish(name: str) -> None:
-        documents = _write_counted(outputs[name](), f"{base}/{name}", "overwrite", fmt)
+        documents = _write_counted(outputs[name](), f"{base}/{name}", "overwrite", fmt, name)
         with commit_lock:
             commit_output(spark, base, name, documents)
 
@@ -235,6 +252,10 @@ def migrate_university_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                               scratch_path(spark, "migrate_university"))
 
 
+def migrate_valid_subset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migrate_valid_subset(read_university(spark, tables_dir), scratch_path(spark, "migrate_valid_subset"))
+
+
 def migrate_with_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migrate_with_quarantine(read_university(spark, tables_dir),
                                    scratch_path(spark, "migrate_with_quarantine"))

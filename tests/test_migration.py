@@ -119,3 +119,19 @@ def test_list_length_limit_fails_before_writing(spark, tmp_dir):
     assert not os.path.exists(target)
     report = migration.migrate_university(uni, target, max_list_length=3).collect()
     assert {r.collection for r in report} == {"departments", "instructors", "students", "courses"}
+
+
+def test_every_broken_reference_is_reported(spark, tmp_dir):
+    extra = [(100 + i, "S", 20, 50 + i) for i in range(30)]
+    target = os.path.join(tmp_dir, "out")
+    with pytest.raises(BrokenReferenceError) as err:
+        migration.migrate_university(tiny_university(spark, students=STUDENT_ROWS + extra), target)
+    assert err.value.total == 30 == err.value.problems.count()
+    assert not os.path.exists(target)
+
+
+def test_migrate_valid_subset(spark, tmp_dir):
+    docs = {r.CourseID: r for r in migration.migrate_valid_subset(_bad_university(spark), tmp_dir).collect()}
+    assert sorted(docs) == [1, 2, 3, 4, 5]
+    assert (docs[1].DepartmentName, docs[1].InstructorName, docs[1].TotalEnrollments) == ("CSE", "I1", 3)
+    assert [e.StudentID for e in docs[3].EnrolledStudents] == [None, 1] and docs[2].EnrolledStudents == []

@@ -47,14 +47,14 @@ def test_per_group_top_k_limits_before_shuffle(spark, small_dir):
 
 
 def test_broadcast_only_below_the_bound(spark):
-    from docnest.operators.lookup import broadcast_row_limit, sized_broadcast
+    from docnest.operators.lookup import measured_size, sized_broadcast
 
     small = spark.range(10).withColumnRenamed("id", "k")
     joined = spark.range(100).join(sized_broadcast(small), F.col("id") == F.col("k"))
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert broadcast_row_limit(small) == 2_000_000
-    named = spark.createDataFrame([(1, "x")], "k bigint, name string")
-    assert broadcast_row_limit(named) == 64 * 1024 * 1024 // (16 + 8 + 48)
+    named = spark.createDataFrame([(1, "x" * 1000), (2, None)], "k bigint, name string")
+    assert measured_size(named) == (2, 2 * (16 + 8) + 1000 + 2 * 8)
+    assert sized_broadcast(named, max_bytes=500) is named
     over = sized_broadcast(spark.range(50).withColumnRenamed("id", "k"), max_rows=10)
     plan = (spark.range(100).join(over, F.col("id") == F.col("k"))
             ._jdf.queryExecution().optimizedPlan().toString())
