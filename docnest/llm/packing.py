@@ -12,10 +12,11 @@ whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-import string
+import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -29,74 +30,86 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Ids held before a task packs them; unfilled sequences move on to the next lot.
 LOT_TOKENS = 1 << 22
-# Distinct words whose ids a task remembers; most rare ones never return.
-KNOWN_WORDS = 250_000
-PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
+# Distinct pieces of text whose ids a task remembers; most rare ones never return.
+KNOWN_PIECES = 500_000
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters and digits, or signs with the letters after them: an apostrophe may belong to these.
+PIECE = re.compile(rf"[^\W_]+|(?:[^\w{SPACES}]|_)+[^\W_]*")
+# This letter becomes two when lower-cased, which changes the order of marks that follow it.
+MARKED_I = re.compile(r"İ[^\w\x00-\x7f]")
 PIECES = "id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class WordIds(dict):
-    """Token ids, as bytes, of white-space separated words, encoded when first met.
-
-    The tokenizer parts letters from the punctuation after them, so a word made of both is
-    put together from the ids of its letters and of its tail.
-    """
+class PieceIds(dict):
+    """Token ids, as bytes, of the pieces a text is cut into, encoded when first met."""
 
     def __init__(self, tokenizer):
+        from tokenizers import Tokenizer, pre_tokenizers
+
         super().__init__()
         self.tokenizer = tokenizer
-        self.stems: dict[str, bytes] = {}
-        self.tails = {"": b""}
+        # Words are cut and normalised already, so only their bytes remain to be mapped.
+        self.word_tokenizer = Tokenizer(tokenizer.model)
+        self.word_tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         suffix = tokenizer.model.end_of_word_suffix
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _encode_stems(self, stems: list[str]) -> None:
-        """Encode words made of letters only together, and part them where the ids end a word."""
-        for at in range(0, len(stems), 512):
-            part = stems[at:at + 512]
-            ids = self._encode([" ".join(part)])[0]
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(f"({'|'.join(added)})") if added else None
+
+    def cut(self, text: str) -> list[str]:
+        """The pieces of a text that the tokenizer encodes independently of each other.
+
+        The tokenizer takes its added tokens out first. It then composes characters,
+        lower-cases them one by one, and never joins a letter or digit with a space or sign
+        after it. Doing so here makes most pieces alike.
+        """
+        if self.added and self.added.search(text):
+            parts = self.added.split(text)
+            return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else self._cut_plain(part))]
+        return self._cut_plain(text)
+
+    @staticmethod
+    def _cut_plain(text: str) -> list[str]:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() looks at its neighbours
+            if MARKED_I.search(text):
+                return [text]
+        return PIECE.findall(text.lower())
+
+    @staticmethod
+    def _encode(tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode pieces made of letters only together, and part them where the ids end a word."""
+        for at in range(0, len(words), 512):
+            part = words[at:at + 512]
+            ids = self._encode(self.word_tokenizer, [" ".join(part)])[0]
             ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
             if len(ends) == len(part):
                 raw = ids.tobytes()
-                self.stems.update((word, raw[4 * a:4 * b]) for word, a, b in zip(part, [0, *ends], ends))
+                self.update((word, raw[4 * a:4 * b]) for word, a, b in zip(part, [0, *ends], ends))
             else:
-                self.stems.update((word, own.tobytes()) for word, own in zip(part, self._encode(part)))
+                self.update((word, own.tobytes()) for word, own in zip(part, self._encode(self.tokenizer, part)))
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        if len(self) > KNOWN_WORDS:
+    def learn(self, texts: list[list[str]]) -> None:
+        if len(self) > KNOWN_PIECES:
             self.clear()
-            self.stems.clear()
-        letters, others = [], []
-        for word in set(chain.from_iterable(texts)).difference(self):
-            text = word.decode()
-            stem = text.rstrip(PUNCTUATION)
-            if stem.isalpha():
-                letters.append((word, stem.lower() if stem.isascii() else stem, text[len(stem):]))
-            else:
-                others.append(word)
-        self._encode_stems(list({stem for _, stem, _ in letters}.difference(self.stems)))
-        new = list({tail for _, _, tail in letters}.difference(self.tails))
-        self.tails.update((tail, ids.tobytes()) for tail, ids in zip(new, self._encode(new)))
-        stems, tails = self.stems, self.tails
-        self.update([(word, stems[stem] + tails[tail]) for word, stem, tail in letters])
-        self.update((word, ids.tobytes()) for word, ids in zip(others, self._encode([word.decode() for word in others])))
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
+        self._encode_words([piece for piece in new if piece.isalpha()])
+        others = [piece for piece in new if not piece.isalpha()]
+        self.update((piece, ids.tobytes()) for piece, ids in zip(others, self._encode(self.tokenizer, others)))
 
 
-def encode_documents(words: WordIds, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-    """Token ids of each text, closed by ``end_id``.
-
-    The tokenizer never joins characters across white space, so encoding word by word gives
-    the ids of the whole text.
-    """
-    split = [(text or "").encode().split() for text in texts]
-    words.learn(split)
+def encode_documents(pieces: PieceIds, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+    """Token ids of each text, closed by ``end_id``."""
+    cut = [pieces.cut(text or "") for text in texts]
+    pieces.learn(cut)
     end = np.array([end_id], "<u4").tobytes()
-    return [np.frombuffer(b"".join([*map(words.__getitem__, s), end]), "<u4") for s in split]
+    return [np.frombuffer(b"".join([*map(pieces.__getitem__, c), end]), "<u4") for c in cut]
 
 
 def fill(lengths: list[int], left: Counter, capacity: int) -> list[int]:
@@ -219,7 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        words = WordIds(Tokenizer.from_str(definition))
+        known = PieceIds(Tokenizer.from_str(definition))
         packer = _Packer(capacity, TaskContext.get().partitionId() << 32)
         schema = None
         for batch in batches:
@@ -228,7 +241,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                 + [("ids", pa.binary())])
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                for key, ids in zip(part.column(0).to_pylist(), encode_documents(words, part.column(1).to_pylist(), end_id)):
+                for key, ids in zip(part.column(0).to_pylist(), encode_documents(known, part.column(1).to_pylist(), end_id)):
                     packer.add(key, ids)
                 if packer.open_tokens > LOT_TOKENS:
                     packer.pack(last=False)

@@ -43,6 +43,18 @@ def test_packing_is_a_round_trip(docs):
         assert end == capacity or end < capacity and end & (end - 1) == 0
 
 
+def test_pieces_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = np.random.default_rng(5)
+    signs = [*"aAeEsStTlLvVmM'.,_-19½İΣσéÉñ中$ \t\n\x1c\x85\xa0\u0301\u0331\u200d—😀", "<|endoftext|>", "don't", "'LL", "ΑΣ"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 50))) for _ in range(5000)]
+    found = packing.encode_documents(packing.PieceIds(tokenizer), texts, 2)
+    for text, ids, whole in zip(texts, found, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert ids.tolist() == [*whole.ids, 2], text
+
+
 def test_fill_finds_the_best_sum():
     rng = np.random.default_rng(2)
     for _ in range(200):
