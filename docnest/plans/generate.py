@@ -6,9 +6,9 @@ so the same sizes and seed give the same rows however the job is partitioned.
 Enrollments come in two phases. First each course, in id order, takes 3-10 students
 nobody has taken yet, from a seeded permutation of all students, until they run out.
 The running quota total is computed within blocks of courses plus block offsets, so no
-window spans all courses, and the permutation is affine (``a*p + b mod n`` with ``a``
-coprime to ``n``), so it needs no global shuffle and can be inverted to tell which
-students the first phase used without a join. Then every other student draws 2-5
+window spans all courses, and the permutation is computed row by row (``shuffled``), so it
+needs no global shuffle and can be inverted to tell which students the first phase used
+without a join. Then every other student draws 2-5
 distinct courses by Floyd's sampling, written as a single ``aggregate`` expression.
 """
 
@@ -16,9 +16,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnest.functions import draw, draw_between
@@ -96,15 +95,23 @@ def _seeded_int(seed: int, tag: str) -> int:
     return int(hashlib.md5(f"{seed}:{tag}".encode()).hexdigest()[:15], 16)
 
 
-def student_permutation(n_students: int, seed: int) -> tuple[int, int, int]:
-    """(a, b, a_inverse) of the affine permutation p -> (a*p + b) mod n of positions."""
-    if n_students <= 1:
-        return 1, 0, 1
-    a = 1 + _seeded_int(seed, "permutation_step") % (n_students - 1)
-    while math.gcd(a, n_students) != 1:
-        a = a % (n_students - 1) + 1
-    b = _seeded_int(seed, "permutation_offset") % n_students
-    return a, b, pow(a, -1, n_students)
+def shuffled(position: Column, n: int, seed: int, inverse: bool = False) -> Column:
+    """The place of each position 0..n-1 in a seeded random order, or with ``inverse`` the way back.
+
+    A swap-or-not shuffle: every round pairs the positions whose sum is the round's key
+    (modulo ``n``) and swaps a pair or not by a hash. Each round undoes itself, so running
+    them backwards inverts the whole.
+    """
+    n = max(n, 1)
+    rounds = [F.struct(F.lit(i).alias("number"), F.lit(_seeded_int(seed, f"deal_{i}") % n).cast("long").alias("key"))
+              for i in range(n.bit_length() + 8)]
+
+    def swap_or_not(place, step):
+        partner = F.pmod(step["key"] - place, F.lit(n).cast("long"))
+        swap = F.xxhash64(F.lit(seed), step["number"], F.greatest(place, partner)).bitwiseAND(F.lit(1)) == 1
+        return F.when(swap, partner).otherwise(place)
+
+    return F.aggregate(F.array(*(reversed(rounds) if inverse else rounds)), position.cast("long"), swap_or_not)
 
 
 def _course_quotas(spark: SparkSession, n_courses: int, seed: int) -> DataFrame:
@@ -127,13 +134,11 @@ def _course_quotas(spark: SparkSession, n_courses: int, seed: int) -> DataFrame:
 def generate_base_enrollments(spark: SparkSession, n_students: int, n_courses: int,
                               seed: int = DEFAULT_SEED) -> DataFrame:
     """First phase: (StudentID, CourseID), each course dealt 3-10 unused students in turn."""
-    a, b, _ = student_permutation(n_students, seed)
     quotas = _course_quotas(spark, n_courses, seed)
     end = F.least(F.col("start") + F.col("quota"), F.lit(n_students))
     dealt = (quotas.where(F.col("start") < F.lit(n_students))
              .select("CourseID", F.explode(F.sequence(F.col("start"), end - 1)).alias("pos")))
-    student = F.pmod(F.lit(a) * F.col("pos") + F.lit(b), F.lit(n_students)) + 1
-    return dealt.select(student.cast("bigint").alias("StudentID"), "CourseID")
+    return dealt.select((shuffled(F.col("pos"), n_students, seed) + 1).alias("StudentID"), "CourseID")
 
 
 def _students_used(spark: SparkSession, n_students: int, n_courses: int, seed: int) -> int:
@@ -144,12 +149,9 @@ def _students_used(spark: SparkSession, n_students: int, n_courses: int, seed: i
 def generate_extra_enrollments(spark: SparkSession, n_students: int, n_courses: int,
                                seed: int = DEFAULT_SEED) -> DataFrame:
     """Second phase: every student the first phase did not use takes 2-5 distinct courses."""
-    _, b, a_inv = student_permutation(n_students, seed)
     used = _students_used(spark, n_students, n_courses, seed)
     ids = spark.range(1, n_students + 1).withColumnRenamed("id", "StudentID")
-    position = F.pmod(F.lit(a_inv) * F.pmod(F.col("StudentID") - 1 - F.lit(b), F.lit(n_students)),
-                      F.lit(n_students))
-    rest = ids.where(position >= F.lit(used))
+    rest = ids.where(shuffled(F.col("StudentID") - 1, n_students, seed, inverse=True) >= F.lit(used))
     k = F.least(draw_between(seed, "extra_count", EXTRA_COURSES[0], EXTRA_COURSES[1], "StudentID"),
                 F.lit(n_courses))
 

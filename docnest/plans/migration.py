@@ -4,12 +4,12 @@
 if any primary key repeats or any checked reference is broken.
 
 ``migrate_with_quarantine`` writes the valid part and sets broken rows aside with
-their reasons. It is restartable: each output is written with ``overwrite`` (so a
-partial earlier attempt is replaced, never appended to) and then recorded in a small
-append-only commit log beside the outputs. A rerun skips outputs already committed and
-rewrites the rest, so any number of reruns end with exactly one complete copy of each
-collection. Readers go through ``read_published``, which only returns committed
-collections, so a half-written one is never taken as complete.
+their reasons. Every run writes to a folder of its own and records each finished output
+in a small append-only commit log; one last row publishes the run as a whole. Readers go
+through ``read_published``, which resolves the run published last, so they see all of
+a migration or nothing of it. A run that was interrupted is resumed by passing its id
+again: finished outputs are kept and the others rewritten. A new id starts afresh from
+the tables as they are now.
 
 ``course_analytics_report`` runs the six collection queries, writes each result to its
 own folder and reports their row counts, observed during the writes.
@@ -18,11 +18,14 @@ own folder and reports their row counts, observed during the writes.
 from __future__ import annotations
 
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docnest.operators import dangling, raise_if_any
 from docnest.plans import analytics
@@ -38,12 +41,15 @@ from docnest.plans.migrate import (
 from docnest.schemas import LOAD_ORDER
 from docnest.session import scratch_path
 from docnest.sources import University, read_collection, read_table, read_university, write_collection
+from docnest.sources.collections import FILE_FORMATS
 
 COLLECTION_ORDER = ("departments", "instructors", "students", "courses")
 QUARANTINE = "quarantine"
 COMMIT_LOG = "_commits"
 QUARANTINE_SCHEMA = "collection string, row_id bigint, reason string, record string"
-COMMIT_SCHEMA = "output string, documents bigint, committed_at timestamp"
+# The log's entry for a run whose outputs are all complete.
+PUBLISHED = "_published"
+COMMIT_SCHEMA = "run string, output string, documents bigint, committed_at timestamp"
 
 
 def _write_counted(df: DataFrame, location: str, mode: str, fmt: str, collection: str,
@@ -54,12 +60,21 @@ def _write_counted(df: DataFrame, location: str, mode: str, fmt: str, collection
     return int(obs.get.get("documents", 0))
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    try:
+        spark.read.schema("value string").text(location)
+        return True
+    except AnalysisException:
+        return False
+
+
 def migrate_university(tables: University, target: str, mode: str = "errorifexists",
                        fmt: str = "parquet", max_list_length: int | None = None,
                        options: dict | None = None) -> DataFrame:
     """Validate, then write departments, instructors, students and courses collections.
 
-    Fails with the offending keys, writing nothing, if a primary key repeats or a
+    Fails, writing nothing, if a collection exists already (unless ``mode`` says otherwise), or
+    with the offending keys if a primary key repeats or a
     student's department or a course's department or instructor is NULL or unknown.
     With ``max_list_length``, a course with more enrollments than a document may hold
     also aborts the migration before writing. With a document-store ``fmt``, each collection
@@ -79,9 +94,14 @@ def migrate_university(tables: University, target: str, mode: str = "errorifexis
                                               tables.enrollments, tables.students),
     }
     base = target.rstrip("/")
+    spark = tables.departments.sparkSession
+    if mode == "errorifexists" and fmt in FILE_FORMATS:
+        taken = [name for name in COLLECTION_ORDER if _exists(spark, f"{base}/{name}")]
+        if taken:
+            raise FileExistsError(f"{', '.join(taken)} under {base}; nothing was written")
     counts = [(name, _write_counted(docs[name], f"{base}/{name}", mode, fmt, name, options))
               for name in COLLECTION_ORDER]
-    return tables.departments.sparkSession.createDataFrame(counts, "collection string, documents bigint")
+    return spark.createDataFrame(counts, "collection string, documents bigint")
 
 
 def quarantined_rows(tables: University) -> DataFrame:
@@ -124,50 +144,62 @@ def migrate_valid_subset(tables: University, target: str, fmt: str = "parquet",
     return read_collection(tables.departments.sparkSession, f"{target.rstrip('/')}/courses", fmt=fmt, options=options)
 
 
-def committed_outputs(spark: SparkSession, base: str) -> set[str]:
-    """Names of the outputs recorded as complete in the commit log under ``base``."""
+def _log(spark: SparkSession, base: str) -> DataFrame:
     path = f"{base}/{COMMIT_LOG}"
     # Creates an empty log on first use; save mode "ignore" leaves an existing one alone.
     spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(path)
-    log = spark.read.schema(COMMIT_SCHEMA).parquet(path)
-    return {r.output for r in log.select("output").distinct().collect()}
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+
+
+def run_folder(target: str, run: str) -> str:
+    """Where the outputs of one run lie."""
+    return f"{target.rstrip('/')}/runs/{run}"
 
 
-def commit_output(spark: SparkSession, base: str, output: str, documents: int) -> None:
-    """Append one row recording ``output`` as completely written."""
-    row = spark.range(1).select(F.lit(output).alias("output"),
+def commit_output(spark: SparkSession, target: str, run: str, output: str, documents: int) -> None:
+    """Append one row recording ``output`` of a run as completely written."""
+    row = spark.range(1).select(F.lit(run).alias("run"), F.lit(output).alias("output"),
                                 F.lit(documents).cast("bigint").alias("documents"),
                                 F.current_timestamp().alias("committed_at"))
-    row.write.mode("append").parquet(f"{base}/{COMMIT_LOG}")
+    row.write.mode("append").parquet(f"{target.rstrip('/')}/{COMMIT_LOG}")
+
+
+def published_run(spark: SparkSession, target: str) -> str:
+    """Id of the run published last under ``target``."""
+    latest = (_log(spark, target.rstrip("/")).where(F.col("output") == PUBLISHED)
+              .agg(F.max_by("run", "committed_at")).first()[0])
+    if latest is None:
+        raise FileNotFoundError(f"no complete migration under {target}")
+    return latest
 
 
 def read_published(spark: SparkSession, target: str, collection: str, fmt: str = "parquet",
-                   committed: set[str] | None = None) -> DataFrame:
-    """A collection written by ``migrate_with_quarantine``, only once it is committed.
+                   run: str | None = None, options: dict | None = None) -> DataFrame:
+    """A collection as the last published ``migrate_with_quarantine`` left it.
 
-    ``committed`` may pass the already-read set of committed outputs.
+    ``run`` may pass the id of the run if it is known. In a document store a collection has
+    one state only, the one written last; ``options`` go to the connector.
     """
-    base = target.rstrip("/")
-    done = committed if committed is not None else committed_outputs(spark, base)
-    if collection not in done:
-        raise FileNotFoundError(f"{collection} under {base} is not completely written")
-    if collection == QUARANTINE:
-        return spark.read.schema(QUARANTINE_SCHEMA).format(fmt).load(f"{base}/{collection}")
-    return read_collection(spark, f"{base}/{collection}", collection=collection, fmt=fmt)
+    folder = run_folder(target, run or published_run(spark, target))
+    schema = StructType.fromDDL(QUARANTINE_SCHEMA) if collection == QUARANTINE else None
+    return read_collection(spark, f"{folder}/{collection}", collection=collection, fmt=fmt, schema=schema, options=options)
 
 
-def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet") -> DataFrame:
+def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet", run: str | None = None,
+                            options: dict | None = None) -> DataFrame:
     """Write valid documents, quarantine broken students and courses, report counts.
 
     Departments and instructors are written whole; students and courses only when their
     keys resolve. Enrollments of quarantined students are still embedded in their
     courses (with DepartmentName NULL when the department is unknown); enrollments of
-    quarantined or unknown courses are not. Safe to rerun after an interruption (see
-    the module notes). Returns (collection, documents, quarantined), counted from the
-    committed outputs.
+    quarantined or unknown courses are not. ``run`` names the run: an id used before resumes
+    that run, no id starts a new one (see the module notes). With a document-store ``fmt``,
+    each collection is written under its own name, ``options`` go to the connector, and
+    ``target`` holds the commit log. Returns (collection, documents, quarantined), counted
+    from the published outputs.
     """
     spark = tables.departments.sparkSession
-    base = target.rstrip("/")
+    base, run = target.rstrip("/"), run or uuid.uuid4().hex
     students, courses = _valid_parts(tables)
     outputs = {
         "departments": lambda: department_documents(tables.departments),
@@ -177,31 +209,33 @@ def migrate_with_quarantine(tables: University, target: str, fmt: str = "parquet
                                                       tables.enrollments, tables.students),
         QUARANTINE: lambda: quarantined_rows(tables),
     }
-    done = committed_outputs(spark, base)
+    done = {row.output for row in _log(spark, base).where(F.col("run") == run).select("output").distinct().collect()}
     commit_lock = threading.Lock()
 
-    def publish(name: str) -> None:
-        documents = _write_counted(outputs[name](), f"{base}/{name}", "overwrite", fmt, name)
+    def write(name: str) -> None:
+        documents = _write_counted(outputs[name](), f"{run_folder(base, run)}/{name}", "overwrite", fmt, name, options)
         with commit_lock:
-            commit_output(spark, base, name, documents)
+            commit_output(spark, base, run, name, documents)
 
     # The outputs are independent, so their jobs run side by side; commits to the shared
     # log are serialised, because concurrent appends to one folder can collide.
     pending = [name for name in outputs if name not in done]
     with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
-        for future in [pool.submit(publish, name) for name in pending]:
+        for future in [pool.submit(write, name) for name in pending]:
             future.result()
-    return migration_report(spark, base, fmt)
+    if PUBLISHED not in done:
+        commit_output(spark, base, run, PUBLISHED, 0)
+    return migration_report(spark, base, fmt, run, options)
 
 
-def migration_report(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """(collection, documents, quarantined) counted from the committed outputs."""
-    base = target.rstrip("/")
-    done = committed_outputs(spark, base)
-    parts = [read_published(spark, base, name, fmt, done).select(
+def migration_report(spark: SparkSession, target: str, fmt: str = "parquet", run: str | None = None,
+                     options: dict | None = None) -> DataFrame:
+    """(collection, documents, quarantined) counted from the outputs of a published run."""
+    run = run or published_run(spark, target)
+    parts = [read_published(spark, target, name, fmt, run, options).select(
         F.lit(name).alias("collection"), F.lit(1).alias("d"), F.lit(0).alias("q"))
         for name in COLLECTION_ORDER]
-    parts.append(read_published(spark, base, QUARANTINE, fmt, done).select(
+    parts.append(read_published(spark, target, QUARANTINE, fmt, run, options).select(
         "collection", F.lit(0).alias("d"), F.lit(1).alias("q")))
     union = parts[0]
     for p in parts[1:]:

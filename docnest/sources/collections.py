@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docnest.schemas import COLLECTIONS, COURSE_DOCUMENT
 
-_FILE_FORMATS = {"parquet", "json", "orc"}
+FILE_FORMATS = {"parquet", "json", "orc"}
 
 
 def _schema_for(collection: str | None, schema):
@@ -26,7 +26,7 @@ def read_collection(spark: SparkSession, location: str, *, collection: str | Non
     """Read a collection with its declared schema; columns come back in declared order."""
     schema = _schema_for(collection, schema)
     reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
-    if fmt in _FILE_FORMATS:
+    if fmt in FILE_FORMATS:
         df = reader.load(location)
     else:
         if collection and "collection" not in (options or {}):
@@ -47,7 +47,7 @@ def write_collection(df: DataFrame, location: str, *, mode: str = "errorifexists
     writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt in _FILE_FORMATS:
+    if fmt in FILE_FORMATS:
         writer.save(location)
     else:
         if collection and "collection" not in (options or {}):

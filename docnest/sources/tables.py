@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnest.schemas import LOAD_ORDER, TABLES
@@ -76,8 +76,10 @@ def read_university_jdbc(spark: SparkSession, url: str, *, num_partitions: int =
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, *,
                     partition_column: str | None = None, num_partitions: int = 8,
-                    properties: dict | None = None) -> DataFrame:
-    """Read a whole table over JDBC, split into ranges of ``partition_column``.
+                    properties: dict | None = None, condition: Column | None = None) -> DataFrame:
+    """Read a table over JDBC, split into ranges of ``partition_column``.
+
+    With ``condition``, only the rows it holds for, which the database selects.
 
     The bounds come from ``min``/``max`` pushed down to the database, so the split
     covers every row whatever the key range; without a partition column the read is a
@@ -85,8 +87,9 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *,
     """
     props = dict(properties or {})
     reader = spark.read.options(**props)
+    condition = F.lit(True) if condition is None else condition
     if partition_column:
-        bounds = (reader.option("pushDownAggregate", "true").jdbc(url, table)
+        bounds = (reader.option("pushDownAggregate", "true").jdbc(url, table).where(condition)
                   .agg(F.min(partition_column), F.max(partition_column)).first())
         if bounds is not None and bounds[0] is not None:
             df = reader.jdbc(url, table, column=partition_column, lowerBound=int(bounds[0]),
@@ -95,7 +98,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *,
             df = reader.jdbc(url, table)
     else:
         df = reader.jdbc(url, table)
-    return conform(df, table)
+    return conform(df.where(condition), table)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -112,10 +115,11 @@ def scan_table(spark: SparkSession, source: str, table: str, columns: list[str]
     """Read named columns of a whole table with declared types, in parallel.
 
     ``source`` is a folder of table files or a ``jdbc:`` URL. File reads are split by
-    Spark's file splitting; JDBC reads by ranges of ``partition_column``.
+    Spark's file splitting; JDBC reads by ``num_partitions`` ranges of ``partition_column``,
+    by default the table's entry in ``JDBC_SPLIT_COLUMNS``.
     """
     if source.startswith("jdbc:"):
-        df = read_jdbc_table(spark, source, table, partition_column=partition_column,
+        df = read_jdbc_table(spark, source, table, partition_column=partition_column or JDBC_SPLIT_COLUMNS[table],
                              num_partitions=num_partitions, properties=properties)
     else:
         df = read_table(spark, source, table, fmt)
@@ -123,15 +127,18 @@ def scan_table(spark: SparkSession, source: str, table: str, columns: list[str]
 
 
 def scan_table_filtered(spark: SparkSession, source: str, course_id: int = 7, *,
-                        fmt: str = "parquet", properties: dict | None = None) -> DataFrame:
+                        fmt: str = "parquet", num_partitions: int = 8,
+                        properties: dict | None = None) -> DataFrame:
     """One course's enrollments (StudentID, EnrollmentDate), filtered in the source.
 
     For files the equality reaches the Parquet reader as a pushed filter (row groups
-    are skipped by their statistics); for JDBC it becomes the query's WHERE clause.
+    are skipped by their statistics); for JDBC it becomes the WHERE clause of
+    ``num_partitions`` queries over ranges of the course's students.
     """
     if source.startswith("jdbc:"):
-        df = conform(spark.read.options(**(properties or {})).jdbc(source, "enrollments"),
-                     "enrollments")
+        df = read_jdbc_table(spark, source, "enrollments", partition_column=JDBC_SPLIT_COLUMNS["enrollments"],
+                             num_partitions=num_partitions, properties=properties,
+                             condition=F.col("CourseID") == F.lit(course_id))
     else:
         df = read_table(spark, source, "enrollments", fmt)
     return df.where(F.col("CourseID") == F.lit(course_id)).select("StudentID", "EnrollmentDate")

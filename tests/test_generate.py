@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from docnest.plans import generate
 
@@ -41,6 +42,27 @@ def test_extra_phase_laws(sized):
     assert all(1 <= c <= n_courses for _, c in pairs)
 
 
+def test_students_are_dealt_in_random_order(sized):
+    n_students, _, base, _ = sized
+    dealt = [r.StudentID for r in sorted(base, key=lambda r: r.CourseID)]
+    steps = Counter((b - a) % n_students for a, b in zip(dealt, dealt[1:]))
+    assert max(steps.values()) < 10
+    quarters = Counter(4 * (s - 1) // n_students for s in dealt)
+    assert all(abs(quarters[q] - len(dealt) / 4) < 60 for q in range(4))
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 64, 997])
+def test_shuffled_positions_can_be_undone(spark, n):
+    there = spark.range(n).select("id", generate.shuffled(F.col("id"), n, 5).alias("place"))
+    rows = there.select("id", "place", generate.shuffled(F.col("place"), n, 5, inverse=True).alias("back")).collect()
+    assert sorted(r.place for r in rows) == list(range(n)) and all(r.back == r.id for r in rows)
+
+
+def test_draws_are_uniform(spark):
+    rows = generate.generate_students(spark, 8000, 8, seed=3).groupBy("DepartmentID").count().collect()
+    assert len(rows) == 8 and sum((r["count"] - 1000) ** 2 / 1000 for r in rows) < 30
+
+
 def test_students_run_out(spark):
     base = generate.generate_base_enrollments(spark, 20, 50, seed=3).collect()
     assert sorted(r.StudentID for r in base) == list(range(1, 21))

@@ -72,14 +72,15 @@ def test_restart_replaces_partial_outputs(spark, tmp_dir):
     # Leave behind what an interrupted attempt could: a committed departments output, a
     # students folder holding stale rows and a courses folder of the wrong shape.
     target = os.path.join(tmp_dir, "restarted")
-    uni.departments.write.parquet(f"{target}/departments")
-    migration.commit_output(spark, target, "departments", 3)
-    uni.students.withColumn("DepartmentName", F.lit("stale")).write.parquet(f"{target}/students")
-    uni.courses.write.parquet(f"{target}/courses")
+    folder = migration.run_folder(target, "first")
+    uni.departments.write.parquet(f"{folder}/departments")
+    migration.commit_output(spark, target, "first", "departments", 3)
+    uni.students.withColumn("DepartmentName", F.lit("stale")).write.parquet(f"{folder}/students")
+    uni.courses.write.parquet(f"{folder}/courses")
     with pytest.raises(FileNotFoundError):
         migration.read_published(spark, target, "students")
-    first = migration.migrate_with_quarantine(uni, target).collect()
-    second = migration.migrate_with_quarantine(uni, target).collect()
+    first = migration.migrate_with_quarantine(uni, target, run="first").collect()
+    second = migration.migrate_with_quarantine(uni, target, run="first").collect()
     assert sorted(first) == sorted(clean) == sorted(second)
     for name in migration.COLLECTION_ORDER + (migration.QUARANTINE,):
         a = migration.read_published(spark, clean_dir, name)
@@ -87,6 +88,38 @@ def test_restart_replaces_partial_outputs(spark, tmp_dir):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), name
 
 
+def test_new_run_replaces_the_published_one(spark, tmp_dir):
+    migration.migrate_with_quarantine(tiny_university(spark), tmp_dir)
+    report = migration.migrate_with_quarantine(tiny_university(spark, students=STUDENT_ROWS[:2]), tmp_dir)
+    assert {r.collection: r.documents for r in report.collect()}["students"] == 2
+    assert migration.read_published(spark, tmp_dir, "students").count() == 2
+    # A later run that has not finished changes nothing for readers.
+    migration.commit_output(spark, tmp_dir, "unfinished", "students", 4)
+    assert migration.read_published(spark, tmp_dir, "students").count() == 2
+
+
+def test_document_store_gets_names_and_options(spark, tmp_dir, monkeypatch):
+    stored = {}
+
+    def write(df, location, *, mode, fmt, collection, options):
+        stored[collection] = (fmt, options)
+        df.write.mode(mode).parquet(location)
+
+    monkeypatch.setattr(migration, "write_collection", write)
+    monkeypatch.setattr(migration, "read_collection", lambda spark, location, *, fmt, options, **_: (
+        spark.read.parquet(location) if (fmt, options) == ("mongodb", {"database": "uni"}) else None))
+    migration.migrate_with_quarantine(tiny_university(spark), tmp_dir, fmt="mongodb", options={"database": "uni"})
+    assert stored == {name: ("mongodb", {"database": "uni"})
+                      for name in (*migration.COLLECTION_ORDER, migration.QUARANTINE)}
+
+
+def test_existing_collection_stops_the_migration_before_writing(spark, tmp_dir):
+    spark.range(1).write.parquet(f"{tmp_dir}/students")
+    with pytest.raises(FileExistsError):
+        migration.migrate_university(tiny_university(spark), tmp_dir)
+    assert os.listdir(tmp_dir) == ["students"]
+
+
 def test_course_analytics_report(spark, tmp_dir):
     uni = tiny_university(spark)
     docs = migrate.course_documents(uni.courses, uni.departments, uni.instructors,

@@ -35,12 +35,13 @@ def test_jdbc_round_trip_parents_first(spark, small_dir):
     back = read_jdbc_table(spark, url, "enrollments", partition_column="CourseID", num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert spark_rows(back) == spark_rows(uni.enrollments)
-    students = scan_table(spark, url, "students", ["StudentID", "Name", "Age", "DepartmentID"],
-                          partition_column="StudentID")
+    students = scan_table(spark, url, "students", ["StudentID", "Name", "Age", "DepartmentID"])
+    assert students.rdd.getNumPartitions() == 8
     assert dict(students.dtypes) == {"StudentID": "bigint", "Name": "string", "Age": "int",
                                      "DepartmentID": "bigint"}
     assert spark_rows(students) == spark_rows(uni.students)
-    filtered = scan_table_filtered(spark, url, 1)
+    filtered = scan_table_filtered(spark, url, 1, num_partitions=5)
+    assert filtered.rdd.getNumPartitions() == 5
     assert "CourseID" in _plan(filtered) and "PushedFilters: [*IsNotNull(CourseID), *EqualTo(CourseID,1)]" in _plan(filtered)
     expected = uni.enrollments.where("CourseID = 1").select("StudentID", "EnrollmentDate")
     assert spark_rows(filtered) == spark_rows(expected)
