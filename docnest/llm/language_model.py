@@ -72,12 +72,12 @@ def _merge(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[np.nda
 def _count_pairs(shards: int):
     """Texts to rows (shard, first, second, n) of packed arrays, equal pairs merged."""
     def send(first, second, n) -> Iterator[pa.RecordBatch]:
-        shard = (pair_key(first, second) % np.uint64(shards)).astype(np.int64)
-        for i in range(shards):
-            own = shard == i
-            if own.any():
-                yield pa.record_batch([pa.array([i])] + [pa.array([part[own].tobytes()]) for part in (first, second, n)],
-                                      ["shard", "first", "second", "n"])
+        shard = (pair_key(first, second) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        order = np.argsort(shard, kind="stable")
+        found, starts = np.unique(shard[order], return_index=True)
+        for i, own in zip(found.tolist(), np.split(order, starts[1:])):
+            yield pa.record_batch([pa.array([i], pa.int64())] + [pa.array([part[own].tobytes()]) for part in (first, second, n)],
+                                  ["shard", "first", "second", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
