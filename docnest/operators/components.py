@@ -1,17 +1,18 @@
 """Connected components of a bipartite graph, by iterated min-label propagation.
 
 Nodes are the two key columns of an edge table (for enrollments: students and
-courses). Every right-side node starts labelled with its own id; each round gives every
-left-side node the smallest label among its neighbours, then every right-side node the
-smallest label among its left neighbours, then shortcuts labels by pointer jumping: a
-label is itself a right-side id, so ``label(label(x))`` is another candidate, and
-composing the label map with itself JUMPS times lets a label travel 2**JUMPS steps up
-its chain in one round. Jumping repeats (each step written as a table, so plans stay
-small) until a step changes nothing, at most JUMPS times; the jumps only touch the
-right-side label table, never the edges. Labels only decrease, and the loop stops when a round changes none; the
-left-side labels of that round are then final. Each round is two joins and two pre-aggregated groupings, and
-its results are written as tables in the checkpoint folder, so the lineage stays one
-round long and a lost executor only recomputes part of one round.
+courses). Every right-side node starts labelled with its own id. Each round gives every
+left-side node the smallest label among its neighbours. Once the neighbours of every left
+node agree, these labels are final. Otherwise every right-side node takes the smallest
+label among its left neighbours, and labels are shortcut by pointer jumping: a label is
+itself a right-side id, so ``label(label(x))`` is another candidate, and composing the
+label map with itself JUMPS times lets a label travel 2**JUMPS steps up its chain in one
+round. Jumping stops at a step that changes nothing; it only touches the right-side label
+table, never the edges.
+
+Every step's result is written as a table in the checkpoint folder and says itself whether
+anything moved, so plans and lineage stay one step long and a lost executor only
+recomputes part of one step.
 """
 
 from __future__ import annotations
@@ -19,19 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docnest.operators.lookup import bounded_broadcast, sized_broadcast
+from docnest.operators.lookup import bounded_broadcast
 from docnest.operators.materialize import materialize
 
 # Most pointer-jumping steps per round (each doubles how far a label can travel).
 JUMPS = 8
 
 
-def _changed(new: DataFrame, old: DataFrame, right: str) -> bool:
-    """Whether any label in ``new`` is smaller than in ``old``."""
-    return (new.join(old.withColumnRenamed("label", "__old"), right)
-            .where(F.col("label") < F.col("__old")).limit(1).count()) > 0
-
-
 def bipartite_components(edges: DataFrame, left: str, right: str, component: str = "component") -> DataFrame:
     """For every distinct ``left`` node, the smallest ``right`` id in its component.
 
@@ -45,22 +40,19 @@ def bipartite_components(edges: DataFrame, left: str, right: str, component: str
     n_right = labels.count()
     while True:
         left_labels = materialize(
-            pairs.join(sized_broadcast(labels), right).groupBy(left).agg(F.min("label").alias("label")),
-            "component-left")
-        spread = (pairs.join(left_labels, left)
-                  .groupBy(right).agg(F.min("label").alias("label")))
-        new_labels = materialize(spread, "component-labels")
+            pairs.join(bounded_broadcast(labels, n_right), right)
+            .groupBy(left).agg(F.min("label").alias("label"), F.max("label").alias("highest")), "component-left")
+        if left_labels.where("label < highest").isEmpty():
+            return left_labels.select(left, F.col("label").alias(component))
+        labels = materialize(pairs.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label")),
+                             "component-labels")
         for _ in range(JUMPS):
-            hop = new_labels.select(F.col(right).alias("__via"), F.col("label").alias("__hop"))
+            hop = labels.select(F.col("label").alias("__hop"), F.col(right).alias("__via"))
+            shorter = F.coalesce(F.col("__hop") < F.col("label"), F.lit(False))
             jumped = materialize(
-                new_labels.join(bounded_broadcast(hop, n_right), new_labels["label"] == hop["__via"], "left")
-                .select(right, F.least("label", F.coalesce("__hop", "label")).alias("label")),
-                "component-labels")
-            moved = _changed(jumped, new_labels, right)
-            new_labels = jumped
-            if not moved:
+                labels.join(bounded_broadcast(hop, n_right), labels["label"] == hop["__via"], "left")
+                .select(right, F.when(shorter, F.col("__hop")).otherwise(F.col("label")).alias("label"),
+                        shorter.alias("moved")), "component-labels")
+            labels = jumped.drop("moved")
+            if jumped.where("moved").isEmpty():
                 break
-        changed = _changed(new_labels, labels, right)
-        labels = new_labels
-        if not changed:
-            return left_labels.withColumnRenamed("label", component)

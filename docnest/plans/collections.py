@@ -54,29 +54,38 @@ def _keep_order():
 
 
 def deduplicated_documents(docs: DataFrame) -> DataFrame:
-    """One document per CourseID (full documents), plus ``copies``.
+    """One whole document per CourseID.
 
     The keep-one filter is a ``row_number() == 1`` window, which Spark plans with a
-    partial group limit before the shuffle; copy counts come from a separate key-only
-    aggregation rather than from the window, so the limit still applies.
+    partial group limit before the shuffle.
     """
     w = Window.partitionBy("CourseID").orderBy(*_keep_order())
-    kept = docs.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-    copies = docs.groupBy("CourseID").agg(F.count(F.lit(1)).alias("copies"))
-    return kept.join(copies, "CourseID")
+    return docs.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+
+
+def _write_with_counts(docs: DataFrame, counts: DataFrame, target: str, mode: str) -> DataFrame:
+    """Write a course collection and return it read back, each document with its course's ``counts``.
+
+    ``target`` may be the folder the documents came from: where it may exist already, both
+    parts are first written to the checkpoint folder, so nothing reads the old files once
+    they are replaced, and a write that fails leaves a whole copy there.
+    """
+    if mode != "errorifexists":
+        docs, counts = materialize(docs, "new-collection"), materialize(counts, "new-collection-counts")
+    write_collection(docs, target, mode=mode)
+    back = read_collection(docs.sparkSession, target, collection="courses")
+    counts = counts.withColumnRenamed("CourseID", "__course")
+    return back.join(counts, back["CourseID"].eqNullSafe(counts["__course"]), "left")
 
 
 def dedupe_course_documents(docs: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
     """Write the deduplicated collection to ``target`` and summarise what was kept:
-    CourseID, Name, InstructorID, TotalEnrollments, num_students and copies."""
-    deduped = deduplicated_documents(docs)
-    write_collection(deduped.select(*DOC_COLUMNS), target, mode=mode)
-    back = read_collection(docs.sparkSession, target, collection="courses")
+    CourseID, Name, InstructorID, TotalEnrollments, num_students and copies. With mode
+    ``overwrite``, ``target`` may be the collection's own folder."""
     copies = docs.groupBy("CourseID").agg(F.count(F.lit(1)).alias("copies"))
-    return back.join(copies, "CourseID").select(
-        "CourseID", "Name", "InstructorID", "TotalEnrollments",
-        list_length().alias("num_students"),
-        F.col("copies").cast("bigint").alias("copies"))
+    back = _write_with_counts(deduplicated_documents(docs).select(*DOC_COLUMNS), copies, target, mode)
+    return back.select("CourseID", "Name", "InstructorID", "TotalEnrollments",
+                       list_length().alias("num_students"), F.col("copies").cast("bigint").alias("copies"))
 
 
 def upsert_course_documents(docs: DataFrame, enrollments: DataFrame, students: DataFrame,
@@ -87,9 +96,10 @@ def upsert_course_documents(docs: DataFrame, enrollments: DataFrame, students: D
     The collection is first reduced to one document per course; each course's enriched
     enrollments are appended to its list and TotalEnrollments becomes the new length.
     Enrollments of courses without a document are ignored. The merged collection is
-    written to ``target``; returns (CourseID, TotalEnrollments, added) read back from it.
+    written to ``target``, which may be the old one's folder with mode ``overwrite``;
+    returns (CourseID, TotalEnrollments, added) read back from it.
     """
-    base = deduplicated_documents(docs).drop("copies")
+    base = deduplicated_documents(docs)
     # Deduplication keeps every course id, so the key-only side is read from the input.
     doc_ids = sized_broadcast(docs.select("CourseID").distinct())
     enriched = (enrich_enrollments(enrollments, students, departments)
@@ -100,11 +110,9 @@ def upsert_course_documents(docs: DataFrame, enrollments: DataFrame, students: D
               .withColumn("__new", F.coalesce("__new", empty))
               .withColumn("EnrolledStudents", F.concat("EnrolledStudents", "__new"))
               .withColumn("TotalEnrollments", array_length("EnrolledStudents")))
-    write_collection(merged.select(*DOC_COLUMNS), target, mode=mode)
-    back = read_collection(docs.sparkSession, target, collection="courses")
     added = (enrollments.join(doc_ids, "CourseID", "left_semi")
              .groupBy("CourseID").agg(F.count(F.lit(1)).alias("added")))
-    return (back.join(added, "CourseID", "left")
+    return (_write_with_counts(merged.select(*DOC_COLUMNS), added, target, mode)
             .select("CourseID", "TotalEnrollments",
                     F.coalesce("added", F.lit(0)).cast("bigint").alias("added")))
 

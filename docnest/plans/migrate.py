@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docnest.functions import date_to_timestamp, enrolled_student
 from docnest.operators import dangling, nest_children, nest_children_bucketed, raise_if_any, sized_broadcast
-from docnest.schemas import PRIMARY_KEYS
+from docnest.schemas import BUCKETED_COURSE_DOCUMENT, COURSE_DOCUMENT, PRIMARY_KEYS
 from docnest.sources import read_table, read_university
 
 
@@ -168,15 +168,25 @@ def bucketed_enrollments(courses: DataFrame, enrollments: DataFrame, students: D
 
 
 def course_documents_unchecked(courses: DataFrame, departments: DataFrame, instructors: DataFrame,
-                               enrollments: DataFrame, students: DataFrame) -> DataFrame:
+                               enrollments: DataFrame, students: DataFrame,
+                               bucket_size: int | None = None) -> DataFrame:
+    """Course documents with names and enrollments, keys unchecked.
+
+    With ``bucket_size`` a course with more enrollments gets several documents, each with
+    about that many and the columns bucket and buckets (see ``bucketed_enrollments``).
+    """
     names = sized_broadcast(department_names(departments).drop("__dept_found"))
     inst = sized_broadcast(instructors.select(
         "InstructorID", F.col("Name").alias("InstructorName")))
-    nested = nest_enrollments(courses, enrollments, students, departments)
-    return (courses.join(names, "DepartmentID", "left").join(inst, "InstructorID", "left")
-            .join(nested, "CourseID", "left")
-            .select("CourseID", "Name", "DepartmentID", "DepartmentName", "InstructorID",
-                    "InstructorName", "CourseType", "EnrolledStudents", "TotalEnrollments"))
+    named = courses.join(names, "DepartmentID", "left").join(inst, "InstructorID", "left")
+    columns = [f.name for f in (COURSE_DOCUMENT if bucket_size is None else BUCKETED_COURSE_DOCUMENT).fields]
+    if bucket_size is None:
+        docs = nest_children(named, enrich_enrollments(enrollments, students, departments), "CourseID",
+                             enrolled_student(), "EnrolledStudents", "TotalEnrollments")
+    else:
+        docs = named.join(bucketed_enrollments(courses, enrollments, students, departments, bucket_size),
+                          "CourseID", "left")
+    return docs.select(*columns)
 
 
 def oversized_lists(courses: DataFrame, enrollments: DataFrame, max_list_length: int) -> DataFrame:

@@ -38,7 +38,7 @@ from docnest.plans.migrate import (
     student_documents_unchecked,
     validation_problems,
 )
-from docnest.schemas import LOAD_ORDER
+from docnest.schemas import BUCKETED_COURSE_DOCUMENT, COURSE_DOCUMENT, LOAD_ORDER
 from docnest.session import scratch_path
 from docnest.sources import University, read_collection, read_table, read_university, write_collection
 from docnest.sources.collections import FILE_FORMATS
@@ -70,14 +70,15 @@ def _exists(spark: SparkSession, location: str) -> bool:
 
 def migrate_university(tables: University, target: str, mode: str = "errorifexists",
                        fmt: str = "parquet", max_list_length: int | None = None,
-                       options: dict | None = None) -> DataFrame:
+                       options: dict | None = None, bucket_size: int | None = None) -> DataFrame:
     """Validate, then write departments, instructors, students and courses collections.
 
     Fails, writing nothing, if a collection exists already (unless ``mode`` says otherwise), or
     with the offending keys if a primary key repeats or a
     student's department or a course's department or instructor is NULL or unknown.
     With ``max_list_length``, a course with more enrollments than a document may hold
-    also aborts the migration before writing. With a document-store ``fmt``, each collection
+    also aborts the migration before writing. With ``bucket_size``, such a course is instead
+    spread over several documents of about that many enrollments. With a document-store ``fmt``, each collection
     is written under its own name and ``options`` go to the connector. Returns (collection,
     documents written).
     """
@@ -91,7 +92,7 @@ def migrate_university(tables: University, target: str, mode: str = "errorifexis
         "instructors": instructor_documents(tables.instructors),
         "students": student_documents_unchecked(tables.students, tables.departments),
         "courses": course_documents_unchecked(tables.courses, tables.departments, tables.instructors,
-                                              tables.enrollments, tables.students),
+                                              tables.enrollments, tables.students, bucket_size),
     }
     base = target.rstrip("/")
     spark = tables.departments.sparkSession
@@ -133,15 +134,18 @@ def _valid_parts(tables: University):
 
 
 def migrate_valid_subset(tables: University, target: str, fmt: str = "parquet",
-                         options: dict | None = None) -> DataFrame:
+                         options: dict | None = None, bucket_size: int | None = None) -> DataFrame:
     """Run the all-or-nothing migration over the students and courses whose keys are valid,
     and return the course documents read back from ``target``.
 
-    Enrollments stay whole: one of a student left out keeps only its date.
+    Enrollments stay whole: one of a student left out keeps only its date. ``bucket_size``
+    bounds the documents as in :func:`migrate_university`.
     """
     students, courses = _valid_parts(tables)
-    migrate_university(replace(tables, students=students, courses=courses), target, fmt=fmt, options=options)
-    return read_collection(tables.departments.sparkSession, f"{target.rstrip('/')}/courses", fmt=fmt, options=options)
+    migrate_university(replace(tables, students=students, courses=courses), target, fmt=fmt, options=options,
+                       bucket_size=bucket_size)
+    return read_collection(tables.departments.sparkSession, f"{target.rstrip('/')}/courses", fmt=fmt, options=options,
+                           schema=COURSE_DOCUMENT if bucket_size is None else BUCKETED_COURSE_DOCUMENT)
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:

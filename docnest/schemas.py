@@ -91,6 +91,10 @@ COURSE_DOCUMENT = StructType([
     StructField("TotalEnrollments", IntegerType()),
 ])
 
+# The same in the bounded layout: a course may have several documents, its buckets.
+BUCKETED_COURSE_DOCUMENT = StructType([
+    *COURSE_DOCUMENT.fields, StructField("bucket", IntegerType()), StructField("buckets", IntegerType())])
+
 COLLECTIONS = {
     "departments": DEPARTMENTS,
     "instructors": INSTRUCTORS,

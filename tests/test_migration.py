@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docnest.operators import BrokenReferenceError
-from docnest.plans import migrate, migration
+from docnest.plans import collections, migrate, migration
 from docnest.sources import read_collection, read_university
 
 from tests.fixtures import COURSE_ROWS, STUDENT_ROWS, tiny_university
@@ -168,3 +168,31 @@ def test_migrate_valid_subset(spark, tmp_dir):
     assert sorted(docs) == [1, 2, 3, 4, 5]
     assert (docs[1].DepartmentName, docs[1].InstructorName, docs[1].TotalEnrollments) == ("CSE", "I1", 3)
     assert [e.StudentID for e in docs[3].EnrolledStudents] == [None, 1] and docs[2].EnrolledStudents == []
+
+
+def test_bounded_documents_reassemble_to_whole_lists(spark, tmp_dir):
+    uni = tiny_university(spark)
+    bounded = migration.migrate_valid_subset(uni, f"{tmp_dir}/bounded", bucket_size=1).collect()
+    whole = migration.migrate_valid_subset(uni, f"{tmp_dir}/whole").collect()
+    lists = {}
+    for doc in bounded:
+        assert doc.TotalEnrollments == len(doc.EnrolledStudents) and doc.bucket < doc.buckets
+        lists.setdefault((doc.CourseID, doc.DepartmentName, doc.InstructorName), []).extend(map(str, doc.EnrolledStudents))
+    assert {key: sorted(found) for key, found in lists.items()} == {
+        (d.CourseID, d.DepartmentName, d.InstructorName): sorted(map(str, d.EnrolledStudents)) for d in whole}
+    assert {d.buckets for d in bounded if d.CourseID == 1} == {3}
+
+
+def test_collection_can_be_replaced_from_itself(spark, small_dir, tmp_dir):
+    uni = read_university(spark, small_dir)
+    source = f"{small_dir}/course_docs.parquet"
+    own = f"{tmp_dir}/courses"
+    read_collection(spark, source).write.parquet(own)
+    for name, run in {
+            "dedupe": collections.dedupe_course_documents,
+            "upsert": lambda docs, target, mode="errorifexists": collections.upsert_course_documents(
+                docs, uni.enrollments, uni.students, uni.departments, target, mode)}.items():
+        expected = sorted(map(tuple, run(read_collection(spark, own), f"{tmp_dir}/{name}").collect()), key=str)
+        replaced = run(read_collection(spark, own), own, mode="overwrite")
+        assert sorted(map(tuple, replaced.collect()), key=str) == expected
+        assert read_collection(spark, own).count() == len(expected)
