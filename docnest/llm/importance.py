@@ -2,8 +2,10 @@
 
 Two generative models over hashed character n-grams are fitted: one to documents labelled
 as good, one to the whole corpus. A document's log importance weight is the log ratio of
-its probabilities under both. Adding Gumbel noise and keeping the largest keys draws
-documents without replacement with chances proportional to their weights.
+its probabilities under both. It grows with the length of the text, so documents are compared
+by the weight that a text of common length would have at their weight per n-gram. Adding
+Gumbel noise and keeping the largest keys draws documents without replacement with chances
+proportional to those weights.
 """
 
 from __future__ import annotations
@@ -116,15 +118,18 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` has columns ``id_col`` and quality (1 for good). The number of documents drawn
     is the number whose weight per n-gram lies near those of the good ones, outliers (beyond
-    ACCEPTED_SHARE) and a margin included; which ones are drawn is decided by Gumbel top-k. Noise comes from a hash of the id and
-    ``seed``, so reruns agree. Texts without n-grams have weight 0. Without labelled good
-    documents nothing can be told apart and every document is selected.
+    ACCEPTED_SHARE) and a margin included; which ones are drawn is decided by Gumbel top-k over
+    the weight per n-gram times the median number of n-grams, so a text's length does not
+    count. Noise comes from a hash of the id and ``seed``, so reruns agree. Texts without
+    n-grams have weight 0. Without labelled good documents nothing can be told apart and every
+    document is selected.
     """
     good = labels.where(F.col("quality") == 1).select(id_col)
     noise = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) + 0.5) / float(1 << 53)
-    scored = materialize(importance_weights(docs, good, id_col, text_col, length, buckets)
-                         .withColumn("key", F.col("log_weight") - F.log(-F.log(noise))), "importance")
+    weights = materialize(importance_weights(docs, good, id_col, text_col, length, buckets), "importance")
     rate = F.col("log_weight") / F.greatest("n_grams", F.lit(1))
+    common = weights.where("n_grams > 0").agg(F.percentile_approx("n_grams", 0.5, 10_000)).first()[0] or 1
+    scored = weights.withColumn("key", rate * common - F.log(-F.log(noise)))
     spread = (scored.join(good.distinct(), id_col, "left_semi")
               .agg(F.percentile_approx(rate, [0.5, 1 - ACCEPTED_SHARE], 10_000)).first()[0])
     if not spread:
