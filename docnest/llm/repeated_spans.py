@@ -13,6 +13,9 @@ size, so suffixes are sorted only where a repeat is possible:
    bytes, copies merged. There, bucket-pointer refinement finds the repeated windows: suffixes
    start in buckets by their first eight bytes, and every round sorts the suffixes of a
    bucket by the bucket identifiers found further on, doubling the compared length.
+4. A passage followed by different text in every document gives one gram as many different
+   stretches as there are documents. The stretches of such a crowded gram are taken apart into
+   windows, which meet their equals by hash, so no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -27,12 +30,15 @@ from pyspark.sql import functions as F
 
 from docnest.llm.grams import byte_grams, lots
 from docnest.llm.text import read_table
+from docnest.operators.lookup import bounded_broadcast
 from docnest.operators.materialize import materialize
 
 LENGTH = 200
 GRAM = 32
 # Bytes of stretches refined together.
 REFINED_BYTES = 1 << 21
+# A gram with more stretches than this is crowded.
+CROWD = 4096
 
 
 def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -158,6 +164,42 @@ def _cut_stretches(length: int):
     return run
 
 
+def _hash_windows(length: int):
+    """Rows (gram, whole, copies, body) to the hash and place of every window of the body."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole_batch in batches:
+            for first in range(0, whole_batch.num_rows, 1024):
+                batch = whole_batch.slice(first, 1024)
+                bodies = batch.column("body").to_pylist()
+                n = np.array([len(body) - length + 1 for body in bodies])
+                hashes = np.array([xxhash.xxh3_64_intdigest(body[i:i + length])
+                                   for body in bodies for i in range(len(body) - length + 1)], np.uint64)
+                rows = pa.array(np.repeat(np.arange(len(n)), n))
+                place = np.arange(len(hashes)) - np.repeat(np.cumsum(n) - n, n)
+                yield pa.record_batch([batch.column(name).take(rows) for name in ("gram", "whole", "copies")]
+                                      + [pa.array(hashes.view(np.int64)), pa.array(place.astype(np.int32))],
+                                      ["gram", "whole", "copies", "window", "place"])
+    return run
+
+
+def _count_windows(bodies: DataFrame, length: int) -> DataFrame:
+    """Spans (gram, whole, from, to) of repeated windows, as refinement finds them, by counting.
+
+    Equal windows are added up before they are sent anywhere, so a very common one is no
+    burden to the task that counts it.
+    """
+    windows = materialize(bodies.mapInArrow(
+        _hash_windows(length), "gram long, whole long, copies long, window long, place int"), "windows")
+    repeated = materialize(windows.groupBy("gram", "window").agg(F.sum("copies").alias("n")).where("n > 1").drop("n"),
+                           "repeated-windows")
+    return (windows.join(bounded_broadcast(repeated, repeated.count()), ["gram", "window"])
+            .groupBy("gram", "whole").agg(F.array_sort(F.collect_list(F.col("place").cast("long"))).alias("places"))
+            .select("gram", "whole", F.inline(F.arrays_zip(
+                F.expr("filter(places, (p, i) -> i = 0 OR get(places, i - 1) < p - 1)").alias("from"),
+                F.expr("filter(places, (p, i) -> i = size(places) - 1 OR get(places, i + 1) > p + 1)").alias("to")))
+                    .alias("from", "to")))
+
+
 def _remove(length: int):
     """Rows (id, text, windows) to the text without the bytes those windows cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,13 +222,14 @@ def _remove(length: int):
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                          gram: int = GRAM) -> DataFrame:
+                          gram: int = GRAM, crowd: int = CROWD) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) for every row of ``docs``.
 
     ``kept`` holds the remaining bytes of the text in UTF-8; a cut may fall inside a
     character. All strings are judged on the input, not on what is left. NULL counts as
     empty, and texts shorter than ``length`` stay whole. Rows repeating an id are texts of
-    their own. Other columns are ignored.
+    their own. Other columns are ignored. Stretches of grams with more than ``crowd`` of them
+    are compared window by window; results are the same.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -194,17 +237,15 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = materialize(texts.mapInArrow(
         _list_stretches(length, gram), f"id {id_type}, version long, gram long, whole long, first int, last int"), "stretches")
     grams = materialize(found.groupBy("gram").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-                        .where("n > 1").select("gram", F.expr("low = high").alias("alike")), "repeated-grams")
+                        .where("n > 1").select("gram", F.expr("low = high").alias("alike"), (F.col("n") > crowd).alias("crowded")),
+                        "repeated-grams")
     members = materialize(found.join(grams, "gram"), "repeated-stretches")
 
     mixed = members.where("NOT alike")
-    places = (mixed.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "version", "first", "last")).alias("at"))
-              .groupBy("at.id", "at.version")
-              .agg(F.collect_list(F.struct("gram", "whole", "copies", "at.first", "at.last")).alias("places")))
-    bodies = (_with_text(texts, places, "inner").select("text", "places")
-              .mapInArrow(_cut_stretches(length), "gram long, whole long, copies long, body binary"))
-    spans = (bodies.repartition("gram").sortWithinPartitions("gram")
+    spans = (_bodies(texts, mixed.where("NOT crowded"), length).repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(_refine(length), "gram long, whole long, from long, to long"))
+    if not grams.where("crowded AND NOT alike").isEmpty():
+        spans = spans.unionByName(_count_windows(_bodies(texts, mixed.where("crowded"), length), length))
     windows = (mixed.join(spans, ["gram", "whole"])
                .select("id", "version", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
                .unionByName(members.where("alike").select("id", "version", F.col("first").cast("long").alias("from"),
@@ -215,6 +256,15 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumnRenamed("id", id_col))
 
 
+def _bodies(texts: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """(gram, whole, copies, body) of every different stretch, cut from one text that holds it."""
+    places = (members.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "version", "first", "last")).alias("at"))
+              .groupBy("at.id", "at.version")
+              .agg(F.collect_list(F.struct("gram", "whole", "copies", "at.first", "at.last")).alias("places")))
+    return (_with_text(texts, places, "inner").select("text", "places")
+            .mapInArrow(_cut_stretches(length), "gram long, whole long, copies long, body binary"))
+
+
 def _with_text(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join what was found to its text; rows repeating id and text all match."""
     found = found.withColumnsRenamed({"id": "__id", "version": "__version"})
