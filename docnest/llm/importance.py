@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnest.llm.grams import byte_grams, lots
-from docnest.llm.text import read_table
+from docnest.llm.text import read_table, text_version
 from docnest.operators.materialize import materialize
 
 GRAM_BYTES = 3
@@ -59,8 +59,9 @@ def _log_ratio(counts: np.ndarray, corpus: np.ndarray) -> np.ndarray:
 
 def importance_weights(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        length: int = GRAM_BYTES, buckets: int = BUCKETS) -> DataFrame:
-    """(id, n_grams, log_weight) for every row of ``docs``.
+    """(id, version, n_grams, log_weight) for every row of ``docs``.
 
+    ``version`` is a hash of the text and tells rows apart that repeat an id or have none.
     ``labelled`` has the ids of good documents; at most LABELLED_ROWS of them are used. NULL
     texts and texts shorter than an n-gram have weight 0. Corpus counts cover every text.
     """
@@ -81,11 +82,12 @@ def importance_weights(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
                 found, row = _gram_buckets(data, bounds, length, buckets)
                 n[first:first + len(bounds) - 1] = np.bincount(row, minlength=len(bounds) - 1)
                 weight[first:first + len(bounds) - 1] = np.bincount(row, ratio[found], minlength=len(bounds) - 1)
-            yield pa.record_batch([batch.column(0), pa.array(n), pa.array(weight)], ["id", "n_grams", "log_weight"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(n), pa.array(weight)],
+                                  ["id", "version", "n_grams", "log_weight"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(score, f"id {id_type}, n_grams long, log_weight double").withColumnRenamed("id", id_col))
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), text_version(text_col).alias("version"))
+            .mapInArrow(score, f"id {id_type}, version long, n_grams long, log_weight double").withColumnRenamed("id", id_col))
 
 
 def kth_largest(rows: DataFrame, column: str, k: int, bins: int = 4096) -> float:
@@ -120,12 +122,18 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     is the number whose weight per n-gram lies near those of the good ones, outliers (beyond
     ACCEPTED_SHARE) and a margin included; which ones are drawn is decided by Gumbel top-k over
     the weight per n-gram times the median number of n-grams, so a text's length does not
-    count. Noise comes from a hash of the id and ``seed``, so reruns agree. Texts without
+    count. Noise comes from a hash of id, text and ``seed``, so reruns agree. Texts without
     n-grams have weight 0. Without labelled good documents nothing can be told apart and every
     document is selected.
     """
+    return _draw(docs, labels, id_col, text_col, seed, length, buckets).drop("version")
+
+
+def _draw(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, seed: int = 1, length: int = GRAM_BYTES,
+          buckets: int = BUCKETS) -> DataFrame:
+    """The rows of :func:`select_quality` with the version of their text."""
     good = labels.where(F.col("quality") == 1).select(id_col)
-    noise = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) + 0.5) / float(1 << 53)
+    noise = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, "version"), 11) + 0.5) / float(1 << 53)
     weights = materialize(importance_weights(docs, good, id_col, text_col, length, buckets), "importance")
     rate = F.col("log_weight") / F.greatest("n_grams", F.lit(1))
     common = weights.where("n_grams > 0").agg(F.percentile_approx("n_grams", 0.5, 10_000)).first()[0] or 1
@@ -139,10 +147,13 @@ def select_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     return scored.withColumn("selected", F.col("key") >= kth_largest(scored, "key", drawn))
 
 
-def keep_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose document was drawn."""
-    rejected = select_quality(docs, labels, id_col, **options).where("NOT selected").select(F.col(id_col).alias("__id"))
-    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["__id"]), "left_anti")
+def keep_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that were drawn, told apart by id and text."""
+    rejected = (_draw(docs, labels, id_col, text_col, **options).where("NOT selected")
+                .select(F.col(id_col).alias("__id"), F.col("version").alias("__rejected")))
+    rows = docs.withColumn("__version", text_version(text_col))
+    match = rows[id_col].eqNullSafe(rejected["__id"]) & (rows["__version"] == rejected["__rejected"])
+    return rows.join(rejected, match, "left_anti").drop("__version")
 
 
 def quality_selection_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,14 +23,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docnest.llm.text import read_table
+from docnest.llm.text import read_table, text_version
 from docnest.operators.components import bipartite_components
+from docnest.operators.lookup import bounded_broadcast
 from docnest.operators.materialize import materialize
 
 SEED = 42
 # Hashes whose bits are counted at once, and rows of a tile compared at once.
 VOTES = 1 << 15
 PIECE = 1 << 10
+# Stands for a NULL id where ids are compared.
+LARGEST = np.iinfo(np.int64).max
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -57,14 +60,18 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """(id, fingerprint) of every row; the fingerprint's bits are held in a signed long."""
+    """(id, version, fingerprint) of every row; the fingerprint's bits are held in a signed long.
+
+    ``version`` is a hash of the text and tells rows apart that repeat an id or have none.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(1)], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(prints.view(np.int64))], ["id", "version", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
+                       text_version(text_col).alias("version"))
+    return rows.mapInArrow(run, "id long, version long, fingerprint long")
 
 
 def _tile_keys(fingerprint: Column, radius: int, shared_blocks: int) -> Column:
@@ -135,21 +142,41 @@ def _tile_ends(rows) -> np.ndarray:
 
 def _clusters(rows: pa.Table, radius: int) -> Iterator[pa.RecordBatch]:
     rows = rows.combine_chunks()
-    signed, ids = rows.column("fingerprint").to_numpy(), rows.column("first_id").to_numpy()
-    prints, hub = signed.view(np.uint64), ids.copy()
-    linked = np.zeros(len(ids), bool)
-    edges = np.concatenate(([0], _tile_ends(rows), [len(ids)]))
+    signed = rows.column("fingerprint").to_numpy()
+    prints, hub = signed.view(np.uint64), signed.copy()
+    linked = np.zeros(len(signed), bool)
+    edges = np.concatenate(([0], _tile_ends(rows), [len(signed)]))
     shared = np.flatnonzero(np.diff(edges) > 1)
     for a, b in zip(edges[shared], edges[shared + 1]):
         label = cluster_tile(prints[a:b], radius)
-        smallest = np.full(b - a, np.iinfo(np.int64).max)
-        np.minimum.at(smallest, label, ids[a:b])
+        smallest = np.full(b - a, LARGEST)
+        np.minimum.at(smallest, label, signed[a:b])
         hub[a:b] = smallest[label]
         linked[a:b] = np.bincount(label, minlength=b - a)[label] > 1
     if linked.any():
         yield pa.record_batch([pa.array(signed[linked]), pa.array(hub[linked])], ["fingerprint", "hub"])
 
 
+def _first_rows(prints: DataFrame, radius: int = 3, shared_blocks: int = 2) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The first row, by id and then version, of every fingerprint and of every group of linked ones.
+
+    Returns (fingerprint, id, version) of all fingerprints, (fingerprint, group) of those that
+    link to others, and (group, id, version). Groups are named by a fingerprint, since ids may
+    repeat or be missing.
+    """
+    first = F.min(F.struct("id", "version")).alias("first")
+    distinct = materialize(prints.withColumn("id", F.coalesce("id", F.lit(LARGEST))).groupBy("fingerprint").agg(first)
+                           .select("fingerprint", "first.*"), "distinct-fingerprints")
+    tiles = (distinct.select("fingerprint", F.bit_count("fingerprint").alias("ones"),
+                             F.explode(_tile_keys(F.col("fingerprint"), radius, shared_blocks)).alias("tile"))
+             .select("tile.*", "ones", "fingerprint")
+             .repartition("choice", "bits").sortWithinPartitions("choice", "bits", "ones"))
+    links = tiles.mapInArrow(_compare(radius), "fingerprint long, hub long")
+    linked = bipartite_components(links, "fingerprint", "hub", "group")
+    groups = materialize(distinct.join(linked, "fingerprint").groupBy("group").agg(first).select("group", "first.*"), "linked-groups")
+    return distinct, linked, groups
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                           radius: int = 3, shared_blocks: int = 2) -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
@@ -158,27 +185,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     included; two documents link when at most ``radius`` bits of their fingerprints differ.
     NULL, empty and blank texts have fingerprint 0 and link like any other. Rows repeating
     an id are documents of their own. Ids are whole numbers; a NULL id counts as the
-    largest. More ``shared_blocks`` make more but much smaller tiles; results are the same.
+    largest, and a group without any other has component_id NULL. More ``shared_blocks``
+    make more but much smaller tiles; results are the same.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    largest = F.lit(np.iinfo(np.int64).max)
-    distinct = prints.groupBy("fingerprint").agg(F.min(F.coalesce("id", largest)).alias("first_id"))
-    tiles = (distinct.select("fingerprint", "first_id", F.bit_count("fingerprint").alias("ones"),
-                             F.explode(_tile_keys(F.col("fingerprint"), radius, shared_blocks)).alias("tile"))
-             .select("tile.*", "ones", "fingerprint", "first_id")
-             .repartition("choice", "bits").sortWithinPartitions("choice", "bits", "ones"))
-    links = tiles.mapInArrow(_compare(radius), "fingerprint long, hub long")
-    components = bipartite_components(links, "fingerprint", "hub", "linked_id")
-    groups = (distinct.join(components, "fingerprint", "left")
-              .select("fingerprint", F.coalesce("linked_id", F.nullif("first_id", largest)).alias("component_id")))
-    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    distinct, linked, groups = _first_rows(prints, radius, shared_blocks)
+    reached = groups.select("group", F.col("id").alias("linked_id"))
+    components = (distinct.join(linked.join(bounded_broadcast(reached, reached.count()), "group"), "fingerprint", "left")
+                  .select("fingerprint", F.nullif(F.coalesce("linked_id", "id"), F.lit(LARGEST)).alias("component_id")))
+    return prints.join(components, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    keepers = groups.select(F.col("component_id").alias("__keeper")).distinct()
-    return (docs.join(keepers, docs[id_col].eqNullSafe(keepers["__keeper"]), "left_semi").dropDuplicates([id_col]))
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                         **options) -> DataFrame:
+    """``docs`` with one row, the one with the smallest id, of each near-duplicate group.
+
+    Rows are told apart by id and text, so groups may share an id or have none.
+    """
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    distinct, linked, groups = _first_rows(prints, **options)
+    keepers = (distinct.join(linked, "fingerprint", "left_anti").select("id", "version")
+               .unionByName(groups.select("id", "version")).withColumnsRenamed({"id": "__keep_id", "version": "__keep_version"}))
+    rows = docs.withColumns({"__id": F.coalesce(F.col(id_col).cast("long"), F.lit(LARGEST)), "__version": text_version(text_col)})
+    match = (rows["__id"] == keepers["__keep_id"]) & (rows["__version"] == keepers["__keep_version"])
+    return rows.join(keepers, match, "left_semi").dropDuplicates(["__id", "__version"]).drop("__id", "__version")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

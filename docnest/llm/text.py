@@ -31,3 +31,8 @@ def lower_ascii(text: Column) -> Column:
 def sha256_hex(text: Column) -> Column:
     """Lower-case hexadecimal SHA-256 of the text's UTF-8 bytes."""
     return F.sha2(text, 256)
+
+
+def text_version(text_col: str) -> Column:
+    """64-bit hash of a text that tells rows apart where ids repeat or are missing."""
+    return F.xxhash64(F.col(text_col).cast("string"))
