@@ -9,7 +9,7 @@ from docnest.operators.lookup import (
 )
 from docnest.operators.nesting import nest_children, nest_children_bucketed, unnest_children
 from docnest.operators.division import divide
-from docnest.operators.ranking import dense_rank_within, row_number_in_blocks, top_k, top_k_per_group
+from docnest.operators.ranking import dense_rank_within, place_in_group, row_number_in_blocks, top_k, top_k_per_group
 
 __all__ = [
     "BrokenReferenceError",
@@ -19,6 +19,7 @@ __all__ = [
     "divide",
     "nest_children",
     "nest_children_bucketed",
+    "place_in_group",
     "raise_if_any",
     "row_number_in_blocks",
     "sized_broadcast",

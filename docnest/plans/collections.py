@@ -30,7 +30,7 @@ def _docs_path(tables_dir: str) -> str:
 def scan_collection(spark: SparkSession, location: str, fmt: str = "parquet",
                     options: dict | None = None) -> DataFrame:
     """The course collection read with its declared nested schema."""
-    return read_collection(spark, location, collection="courses", fmt=fmt, options=options)
+    return read_collection(spark, location, fmt=fmt, options=options)
 
 
 def write_and_read_back(docs: DataFrame, location: str, mode: str = "errorifexists",

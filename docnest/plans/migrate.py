@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnest.functions import date_to_timestamp, enrolled_student
-from docnest.operators import dangling, nest_children, nest_children_bucketed, raise_if_any, sized_broadcast
-from docnest.schemas import BUCKETED_COURSE_DOCUMENT, COURSE_DOCUMENT, PRIMARY_KEYS
+from docnest.operators import (
+    dangling,
+    nest_children,
+    nest_children_bucketed,
+    place_in_group,
+    raise_if_any,
+    sized_broadcast,
+)
+from docnest.schemas import BUCKETED_COURSE_DOCUMENT, COURSE_DOCUMENT, COURSE_PART, ENROLLED_FIELDS, PRIMARY_KEYS
 from docnest.sources import read_table, read_university
 
 
@@ -167,6 +174,36 @@ def bucketed_enrollments(courses: DataFrame, enrollments: DataFrame, students: D
                       F.col("EnrolledStudentsCount").alias("TotalEnrollments"))
 
 
+def named_courses(courses: DataFrame, departments: DataFrame, instructors: DataFrame) -> DataFrame:
+    """Courses with DepartmentName and InstructorName, NULL where no row matches."""
+    names = sized_broadcast(department_names(departments).drop("__dept_found"))
+    inst = sized_broadcast(instructors.select("InstructorID", F.col("Name").alias("InstructorName")))
+    return courses.join(names, "DepartmentID", "left").join(inst, "InstructorID", "left")
+
+
+def course_parts(courses: DataFrame, departments: DataFrame, instructors: DataFrame, enrollments: DataFrame,
+                 students: DataFrame, max_elements: int) -> DataFrame:
+    """Course documents that embed at most ``max_elements`` enrollments each, keys unchecked.
+
+    A course's list, ordered as in :func:`nest_enrollments`, is cut into consecutive runs.
+    Each run is one document, numbered by Part from 0; a course without enrollments has one
+    document with an empty list. TotalEnrollments is the length of the whole list. No task
+    holds more than one run of a list at a time: places in it come from a range sort.
+    """
+    known = sized_broadcast(courses.select("CourseID").distinct())
+    enriched = enrich_enrollments(enrollments.join(known, "CourseID", "left_semi"), students, departments)
+    placed = place_in_group(enriched, "CourseID", *ENROLLED_FIELDS)
+    part = F.floor(F.col("place") / max_elements).cast("int").alias("Part")
+    parts = placed.groupBy("CourseID", part, F.col("width").cast("int").alias("TotalEnrollments")).agg(
+        F.sort_array(F.collect_list(enrolled_student())).alias("EnrolledStudents"))
+    named = named_courses(courses, departments, instructors)
+    empty = F.array().cast(COURSE_DOCUMENT["EnrolledStudents"].dataType)
+    bare = named.join(placed.select("CourseID").distinct(), "CourseID", "left_anti").select(
+        "*", F.lit(0).alias("Part"), F.lit(0).alias("TotalEnrollments"), empty.alias("EnrolledStudents"))
+    columns = [f.name for f in COURSE_PART.fields]
+    return parts.join(sized_broadcast(named), "CourseID").select(*columns).unionByName(bare.select(*columns))
+
+
 def course_documents_unchecked(courses: DataFrame, departments: DataFrame, instructors: DataFrame,
                                enrollments: DataFrame, students: DataFrame,
                                bucket_size: int | None = None) -> DataFrame:
@@ -175,10 +212,7 @@ def course_documents_unchecked(courses: DataFrame, departments: DataFrame, instr
     With ``bucket_size`` a course with more enrollments gets several documents, each with
     about that many and the columns bucket and buckets (see ``bucketed_enrollments``).
     """
-    names = sized_broadcast(department_names(departments).drop("__dept_found"))
-    inst = sized_broadcast(instructors.select(
-        "InstructorID", F.col("Name").alias("InstructorName")))
-    named = courses.join(names, "DepartmentID", "left").join(inst, "InstructorID", "left")
+    named = named_courses(courses, departments, instructors)
     columns = [f.name for f in (COURSE_DOCUMENT if bucket_size is None else BUCKETED_COURSE_DOCUMENT).fields]
     if bucket_size is None:
         docs = nest_children(named, enrich_enrollments(enrollments, students, departments), "CourseID",

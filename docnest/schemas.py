@@ -95,6 +95,9 @@ COURSE_DOCUMENT = StructType([
 BUCKETED_COURSE_DOCUMENT = StructType([
     *COURSE_DOCUMENT.fields, StructField("bucket", IntegerType()), StructField("buckets", IntegerType())])
 
+# The same where a course's list is cut into consecutive parts, each a document of its own.
+COURSE_PART = StructType([COURSE_DOCUMENT.fields[0], StructField("Part", IntegerType()), *COURSE_DOCUMENT.fields[1:]])
+
 COLLECTIONS = {
     "departments": DEPARTMENTS,
     "instructors": INSTRUCTORS,

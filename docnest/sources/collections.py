@@ -15,23 +15,20 @@ from docnest.schemas import COLLECTIONS, COURSE_DOCUMENT
 FILE_FORMATS = {"parquet", "json", "orc"}
 
 
-def _schema_for(collection: str | None, schema):
-    if schema is not None:
-        return schema
-    return COLLECTIONS.get(collection or "courses", COURSE_DOCUMENT)
-
-
-def read_collection(spark: SparkSession, location: str, *, collection: str | None = "courses",
+def read_collection(spark: SparkSession, location: str, *, collection: str | None = None,
                     fmt: str = "parquet", schema=None, options: dict | None = None) -> DataFrame:
-    """Read a collection with its declared schema; columns come back in declared order."""
-    schema = _schema_for(collection, schema)
+    """Read a collection with a declared schema; columns come back in declared order.
+
+    The schema is the one given, or else the one declared for ``collection``, or for the
+    course collection. In a document store ``collection`` is also the name it is stored under; it comes before an
+    option ``collection``, which applies to calls that name none.
+    """
+    schema = schema or COLLECTIONS.get(collection or "courses", COURSE_DOCUMENT)
     reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
     if fmt in FILE_FORMATS:
         df = reader.load(location)
     else:
-        if collection and "collection" not in (options or {}):
-            reader = reader.option("collection", collection)
-        df = reader.load()
+        df = reader.option("collection", collection or (options or {}).get("collection", "courses")).load()
     return df.select(*[f.name for f in schema.fields])
 
 
@@ -50,6 +47,6 @@ def write_collection(df: DataFrame, location: str, *, mode: str = "errorifexists
     if fmt in FILE_FORMATS:
         writer.save(location)
     else:
-        if collection and "collection" not in (options or {}):
+        if collection:
             writer = writer.option("collection", collection)
         writer.save()

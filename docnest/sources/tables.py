@@ -101,9 +101,14 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *,
     return conform(df.where(condition), table)
 
 
+def plain_name(table: str) -> str:
+    """The name a table is declared under: without its database schema, in lower case."""
+    return table.split(".")[-1].lower()
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select and cast a table's columns to its declared schema, matching names case-insensitively."""
-    schema = TABLES[name.split(".")[-1].lower()]
+    schema = TABLES[plain_name(name)]
     by_lower = {c.lower(): c for c in df.columns}
     return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name)
                        for f in schema.fields])
@@ -119,10 +124,10 @@ def scan_table(spark: SparkSession, source: str, table: str, columns: list[str]
     by default the table's entry in ``JDBC_SPLIT_COLUMNS``.
     """
     if source.startswith("jdbc:"):
-        df = read_jdbc_table(spark, source, table, partition_column=partition_column or JDBC_SPLIT_COLUMNS[table],
-                             num_partitions=num_partitions, properties=properties)
+        df = read_jdbc_table(spark, source, table, num_partitions=num_partitions, properties=properties,
+                             partition_column=partition_column or JDBC_SPLIT_COLUMNS[plain_name(table)])
     else:
-        df = read_table(spark, source, table, fmt)
+        df = read_table(spark, source, plain_name(table), fmt)
     return df.select(*(columns or df.columns))
 
 

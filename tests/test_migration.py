@@ -1,6 +1,7 @@
 """Whole migrations: validation before writing, quarantine, restart and the report."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ def test_migrate_university_writes_four_collections(spark, tmp_dir):
     uni = tiny_university(spark)
     report = {r.collection: r.documents for r in migration.migrate_university(uni, tmp_dir).collect()}
     assert report == {"departments": 3, "instructors": 5, "students": 4, "courses": 5}
-    courses = read_collection(spark, f"{tmp_dir}/courses", collection="courses")
+    courses = migration.read_published(spark, tmp_dir, "courses")
     expected = migrate.course_documents(uni.courses, uni.departments, uni.instructors,
                                         uni.enrollments, uni.students)
     assert sorted(map(tuple, courses.collect())) == sorted(map(tuple, expected.collect()))
@@ -113,11 +114,55 @@ def test_document_store_gets_names_and_options(spark, tmp_dir, monkeypatch):
                       for name in (*migration.COLLECTION_ORDER, migration.QUARANTINE)}
 
 
-def test_existing_collection_stops_the_migration_before_writing(spark, tmp_dir):
-    spark.range(1).write.parquet(f"{tmp_dir}/students")
+def test_published_migration_stops_the_next_one_before_writing(spark, tmp_dir):
+    migration.migrate_university(tiny_university(spark), tmp_dir)
+    before = sorted(os.listdir(f"{tmp_dir}/runs"))
     with pytest.raises(FileExistsError):
         migration.migrate_university(tiny_university(spark), tmp_dir)
-    assert os.listdir(tmp_dir) == ["students"]
+    assert sorted(os.listdir(f"{tmp_dir}/runs")) == before
+    migration.migrate_university(tiny_university(spark, students=STUDENT_ROWS[:2]), tmp_dir, mode="overwrite")
+    assert migration.read_published(spark, tmp_dir, "students").count() == 2
+
+
+def test_migration_that_fails_half_way_publishes_nothing(spark, tmp_dir, monkeypatch):
+    migration.migrate_university(tiny_university(spark), tmp_dir)
+    write = migration.write_collection
+
+    def fail_on_courses(df, location, **settings):
+        if settings["collection"] == "courses":
+            raise OSError("disk full")
+        write(df, location, **settings)
+
+    monkeypatch.setattr(migration, "write_collection", fail_on_courses)
+    with pytest.raises(OSError):
+        migration.migrate_university(tiny_university(spark, students=STUDENT_ROWS[:2]), tmp_dir, mode="overwrite")
+    assert migration.read_published(spark, tmp_dir, "students").count() == len(STUDENT_ROWS)
+
+
+def test_large_course_is_cut_into_ordered_parts(spark, tmp_dir):
+    """One course has many times the elements a document may hold; its parts give back the whole list."""
+    uni = tiny_university(spark, students=[(i, f"S{i % 7}", 20, 1) for i in range(1, 301)])
+    many = spark.range(2000).selectExpr("id % 350 AS StudentID", "2L AS CourseID", "date_add(DATE'2020-01-01', int(id % 11)) AS EnrollmentDate")
+    uni = replace(uni, enrollments=uni.enrollments.unionByName(many))
+    names = {"courses": "kurse", "students": "personen"}
+    docs = migration.migrate_to_document_store(uni, tmp_dir, fmt="json", names=names, max_elements=64).collect()
+    whole = {r.CourseID: r for r in migrate.course_documents_unchecked(
+        uni.courses, uni.departments, uni.instructors, uni.enrollments, uni.students).collect()}
+    for course, expected in whole.items():
+        parts = sorted((r for r in docs if r.CourseID == course), key=lambda r: r.Part)
+        assert [r.Part for r in parts] == list(range(max(1, -(-len(expected.EnrolledStudents) // 64))))
+        assert all(len(r.EnrolledStudents) == 64 for r in parts[:-1]) and len(parts[-1].EnrolledStudents) <= 64
+        assert [e for r in parts for e in r.EnrolledStudents] == expected.EnrolledStudents
+        assert {(r.Name, r.InstructorName, r.TotalEnrollments) for r in parts} == {
+            (expected.Name, expected.InstructorName, expected.TotalEnrollments)}
+    assert len(whole[2].EnrolledStudents) == 2000
+    run = migration.published_run(spark, tmp_dir)
+    assert {"kurse", "personen", "departments", "instructors", "quarantine"} == set(os.listdir(migration.run_folder(tmp_dir, run)))
+
+
+def test_two_collections_cannot_share_a_stored_name(spark, tmp_dir):
+    with pytest.raises(ValueError):
+        migration.migrate_to_document_store(tiny_university(spark), tmp_dir, names={"courses": "students"})
 
 
 def test_course_analytics_report(spark, tmp_dir):

@@ -11,9 +11,12 @@ from docnest.schemas import COURSE_DOCUMENT
 from docnest.sources import (
     read_collection,
     read_jdbc_table,
+    read_table,
     read_university,
+    tables,
     scan_table,
     scan_table_filtered,
+    write_collection,
     write_tables,
 )
 
@@ -160,3 +163,45 @@ def test_clustered_files_are_sorted_and_keep_statistics(spark, odd_dir, tmp_dir)
         for column in ("CourseID", "InstructorID"):
             stats = pf.metadata.row_group(0).column(names.index(column)).statistics
             assert stats is not None and stats.has_null_count, (path, column)
+
+
+@pytest.mark.parametrize("name", ["students", "Students", "STUDENTS"])
+def test_jdbc_scan_takes_any_spelling_of_a_table(spark, small_dir, name):
+    """The split column is found for the names that databases and users write."""
+    url = f"jdbc:derby:memory:docnest_spelling_{name.lower()};create=true"
+    students = read_table(spark, small_dir, "students")
+    write_tables({"students": students}, url, mode="overwrite")
+    back = scan_table(spark, url, name, ["StudentID", "Name"], num_partitions=3)
+    assert back.count() == students.count() and back.rdd.getNumPartitions() == 3
+
+
+def test_split_column_of_a_qualified_name():
+    assert tables.JDBC_SPLIT_COLUMNS[tables.plain_name("public.Students")] == "StudentID"
+
+
+def test_store_name_given_by_the_caller_wins(spark):
+    """An option meant for one collection must not send others to the same place."""
+    class Writer:
+        def __init__(self):
+            self.sent = {}
+
+        def mode(self, _):
+            return self
+
+        format = mode
+
+        def options(self, **options):
+            self.sent |= options
+            return self
+
+        def option(self, key, value):
+            return self.options(**{key: value})
+
+        def save(self):
+            pass
+
+    class Frame:
+        write = Writer()
+
+    write_collection(Frame, "", fmt="mongodb", collection="students", options={"collection": "courses"})
+    assert Frame.write.sent["collection"] == "students"
