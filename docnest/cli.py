@@ -22,6 +22,7 @@ from docnest.plans import (
     analytics,
     approximate,
     collections,
+    copies,
     generate,
     graph,
     migrate,
@@ -30,7 +31,7 @@ from docnest.plans import (
     reports,
 )
 
-_MODULES = (migrate, migration, analytics, collections, quality, reports, graph, approximate,
+_MODULES = (migrate, migration, analytics, collections, copies, quality, reports, graph, approximate,
             generate, streaming.enrollments)
 
 
