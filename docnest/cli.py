@@ -28,10 +28,11 @@ from docnest.plans import (
     migrate,
     migration,
     quality,
+    recommend,
     reports,
 )
 
-_MODULES = (migrate, migration, analytics, collections, copies, quality, reports, graph, approximate,
+_MODULES = (migrate, migration, analytics, collections, copies, quality, recommend, reports, graph, approximate,
             generate, streaming.enrollments)
 
 

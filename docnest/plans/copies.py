@@ -36,8 +36,7 @@ def _replaced(elements: str, changes: str) -> Column:
     """
     def spread(change: Column, i: Column) -> Column:
         last = F.coalesce(F.get(changes, i - 1)["pos"], F.lit(-1))
-        return F.concat(F.array_repeat(F.nullif(change["student"], change["student"]), change["pos"] - last - 1),
-                        F.array(change["student"]))
+        return F.concat(F.array_repeat(F.lit(None), change["pos"] - last - 1), F.array(change["student"]))
 
     return F.zip_with(elements, F.flatten(F.transform(changes, spread)), lambda old, new: F.when(new.isNull(), old).otherwise(
         F.struct(old["StudentID"].alias("StudentID"), *[new[c].alias(c) for c in STUDENT_VALUES],

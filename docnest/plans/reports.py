@@ -210,13 +210,12 @@ def core_coverage_by_department(docs: DataFrame, instructors: DataFrame,
 PAIR_BLOCK = 2048
 
 
-def co_enrollment_pairs(enrollments: DataFrame, min_shared: int = 25,
-                        block: int = PAIR_BLOCK) -> DataFrame:
-    """Course pairs (a < b) sharing at least ``min_shared`` distinct students.
+def shared_students(pairs: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(course_a, course_b, shared) for all courses a < b that share a student.
 
-    A course with fewer than ``min_shared`` distinct students cannot be in such a pair,
-    so those courses are removed first. The remaining (student, course) rows are joined
-    with themselves per student; the pair counts are pre-aggregated before their shuffle.
+    ``pairs`` holds distinct (StudentID, CourseID) and is read several times, so it should be
+    a stored table. The rows are joined with themselves per student; the pair counts are
+    pre-aggregated before their shuffle.
 
     A student with d courses yields d*(d-1)/2 pairs, all from one join key. To keep a
     heavy student from landing in one task, each student's courses are dealt into
@@ -226,22 +225,16 @@ def co_enrollment_pairs(enrollments: DataFrame, min_shared: int = 25,
     most rows/block of them, so their list is broadcast after a size check, and everyone
     else goes through the plain self join on StudentID.
     """
-    pairs = _distinct_pairs(enrollments)
-    big = (pairs.groupBy("CourseID").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") >= min_shared).select("CourseID"))
-    # Read four times below (heavy-student check, its size check, both join paths), so
-    # written once to the checkpoint folder.
-    kept = materialize(pairs.join(sized_broadcast(big), "CourseID", "left_semi"), "co-enrollment-pairs")
     # Students needing more than one block: at most (rows / block) of them.
     heavy = sized_broadcast(
-        kept.groupBy("StudentID").agg(F.count(F.lit(1)).alias("d"))
+        pairs.groupBy("StudentID").agg(F.count(F.lit(1)).alias("d"))
         .where(F.col("d") > block)
         .select("StudentID", F.ceil(F.col("d") / F.lit(block)).cast("int").alias("blocks")))
-    light = kept.join(heavy, "StudentID", "left_anti")
+    light = pairs.join(heavy, "StudentID", "left_anti")
     light_pairs = (light.select("StudentID", F.col("CourseID").alias("a"))
                    .join(light.select("StudentID", F.col("CourseID").alias("b")), "StudentID")
                    .where(F.col("a") < F.col("b")).select("a", "b"))
-    dealt = (kept.join(heavy, "StudentID")
+    dealt = (pairs.join(heavy, "StudentID")
              .withColumn("blk", F.pmod(F.xxhash64("CourseID"), F.col("blocks")).cast("int")))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     left = dealt.select("StudentID", F.col("CourseID").alias("a"), F.col("blk").alias("i"),
@@ -251,10 +244,23 @@ def co_enrollment_pairs(enrollments: DataFrame, min_shared: int = 25,
     heavy_pairs = (left.join(right, ["StudentID", "i", "j"])
                    .where((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    shared = (light_pairs.unionByName(heavy_pairs)
-              .groupBy(F.col("a").alias("course_a"), F.col("b").alias("course_b"))
-              .agg(F.count(F.lit(1)).alias("shared")))
-    return shared.where(F.col("shared") >= min_shared)
+    return (light_pairs.unionByName(heavy_pairs)
+            .groupBy(F.col("a").alias("course_a"), F.col("b").alias("course_b"))
+            .agg(F.count(F.lit(1)).alias("shared")))
+
+
+def co_enrollment_pairs(enrollments: DataFrame, min_shared: int = 25,
+                        block: int = PAIR_BLOCK) -> DataFrame:
+    """Course pairs (a < b) sharing at least ``min_shared`` distinct students.
+
+    A course with fewer than ``min_shared`` distinct students cannot be in such a pair,
+    so those courses are removed before pairs are counted (see :func:`shared_students`).
+    """
+    pairs = _distinct_pairs(enrollments)
+    big = (pairs.groupBy("CourseID").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") >= min_shared).select("CourseID"))
+    kept = materialize(pairs.join(sized_broadcast(big), "CourseID", "left_semi"), "co-enrollment-pairs")
+    return shared_students(kept, block).where(F.col("shared") >= min_shared)
 
 
 # ---------------------------------------------------------------- jobs
