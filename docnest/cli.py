@@ -21,6 +21,7 @@ from docnest import streaming
 from docnest.plans import (
     analytics,
     approximate,
+    audiences,
     collections,
     copies,
     generate,
@@ -32,7 +33,7 @@ from docnest.plans import (
     reports,
 )
 
-_MODULES = (migrate, migration, analytics, collections, copies, quality, recommend, reports, graph, approximate,
+_MODULES = (migrate, migration, analytics, collections, copies, quality, recommend, reports, graph, approximate, audiences,
             generate, streaming.enrollments)
 
 

@@ -2,7 +2,7 @@
 
 A collection lives in a folder (Parquet or JSON) or in a document store reached
 through a Spark connector (``fmt="mongodb"`` with the connector's options). Reads
-always pass the declared nested schema, so an always-empty array is not typed as
+pass the declared nested schema where there is one, so an always-empty array is not typed as
 ``array<string>``, timestamps are not read back as text and integers are not widened.
 """
 
@@ -10,26 +10,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docnest.schemas import COLLECTIONS, COURSE_DOCUMENT
+from docnest.schemas import COLLECTIONS
+from docnest.sources.undeclared import read_undeclared
 
 FILE_FORMATS = {"parquet", "json", "orc"}
 
 
 def read_collection(spark: SparkSession, location: str, *, collection: str | None = None,
                     fmt: str = "parquet", schema=None, options: dict | None = None) -> DataFrame:
-    """Read a collection with a declared schema; columns come back in declared order.
+    """Read a collection, the course collection by default; columns come back in declared order.
 
-    The schema is the one given, or else the one declared for ``collection``, or for the
-    course collection. In a document store ``collection`` is also the name it is stored under; it comes before an
-    option ``collection``, which applies to calls that name none.
+    The schema is the one given or the one declared for ``collection``. For a collection that
+    nobody declared, JSON documents are read as :func:`~docnest.sources.undeclared.read_undeclared`
+    finds them, and other formats with the schema they carry. In a document store
+    ``collection`` is also the name it is stored under; it comes before an option
+    ``collection``, which applies to calls that name none.
     """
-    schema = schema or COLLECTIONS.get(collection or "courses", COURSE_DOCUMENT)
-    reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
+    schema = schema or COLLECTIONS.get(collection or "courses")
+    if schema is None and fmt == "json":
+        return read_undeclared(spark, location)[0]
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
     if fmt in FILE_FORMATS:
         df = reader.load(location)
     else:
         df = reader.option("collection", collection or (options or {}).get("collection", "courses")).load()
-    return df.select(*[f.name for f in schema.fields])
+    return df if schema is None else df.select(*[f.name for f in schema.fields])
 
 
 def write_collection(df: DataFrame, location: str, *, mode: str = "errorifexists",
