@@ -11,12 +11,14 @@ from docnest.sources.tables import (
     scan_table_filtered,
     write_tables,
 )
+from docnest.sources.undeclared import read_undeclared
 
 __all__ = [
     "University",
     "read_collection",
     "read_jdbc_table",
     "read_table",
+    "read_undeclared",
     "read_university",
     "read_university_jdbc",
     "scan_table",
