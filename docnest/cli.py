@@ -26,15 +26,17 @@ from docnest.plans import (
     copies,
     generate,
     graph,
+    layout,
     migrate,
     migration,
+    people,
     quality,
     recommend,
     reports,
 )
 
-_MODULES = (migrate, migration, analytics, collections, copies, quality, recommend, reports, graph, approximate, audiences,
-            generate, streaming.enrollments)
+_MODULES = (migrate, migration, analytics, collections, layout, copies, quality, people, recommend, reports, graph, approximate,
+            audiences, generate, streaming.enrollments)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
