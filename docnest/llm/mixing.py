@@ -71,6 +71,11 @@ def _targets(sources: DataFrame, schedules: Sequence[Schedule], share: float, ma
     return full.withColumn("__target", target).select("__source", "__source_size", "__rank", "__schedule", "__target")
 
 
+def _turn(id_col: str) -> Column:
+    """Hash that puts the documents of a source in order."""
+    return F.xxhash64(F.lit("order"), id_col)
+
+
 def plan_mix(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, share: float = 1.5, max_repeats: int = 2,
              id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` plus __size, __source_size, __target, __taken (words per pass) and __times.
@@ -81,7 +86,7 @@ def plan_mix(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, share:
     source's demand ends; ``__times`` lists the training positions of these passes. NULL and
     empty texts have no words. The same input always gives the same plan.
     """
-    order = F.xxhash64(F.lit("order"), id_col)
+    order = _turn(id_col)
     sized = (docs.withColumn("__source", F.col(source_col))
              .withColumn("__size", F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long"))
              .withColumn("__order", order).withColumn("__block", F.shiftrightunsigned("__order", 64 - BLOCK_BITS)))
@@ -122,10 +127,13 @@ def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
 
 
 def mixed_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words the mix takes from every document, in order of first training position."""
+    """Words the mix takes from every document, in order of first training position.
+
+    Documents that the mix leaves out have no position and come first, in hashed order.
+    """
     plan = plan_mix(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    taken = F.aggregate("__taken", F.lit(0).cast("long"), lambda total, words: total + words)
     return plan.select(
         "doc_id", F.col("__size").alias("size"), F.col("__source_size").alias("source_size"),
-        F.col("__target").alias("target"),
-        F.aggregate("__taken", F.lit(0).cast("long"), lambda total, words: total + words).alias("taken"),
-        F.col("__times")[0].alias("position")).orderBy("position")
+        F.col("__target").alias("target"), taken.alias("taken"),
+        F.when(taken > 0, F.col("__times")[0]).alias("position")).orderBy("position", _turn("doc_id"))
