@@ -140,6 +140,32 @@ def test_search_equals_brute_force(spark, monkeypatch, block_rows):
     assert top_inner_products.top_inner_products(whole.limit(0), whole.limit(0)).collect() == []
 
 
+def test_search_over_huge_and_uneven_vectors(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1e8, 0.5, 3.0]), (3, [-2e12]), (4, []), (5, [1e300, -1e300]), (6, [0.5, 0.5, 0.5, 0.5])]
+    whole = top_inner_products.scaled_vectors(spark.createDataFrame(rows, "id long, vector array<double>"), "id", "vector")
+    low, high = -2 ** 63, 2 ** 63 - 1
+    scaled = {i: [min(max(math.floor(x * 256), low), high) for x in v] for i, v in rows}
+    expected = []
+    for query, own in scaled.items():
+        scores = {i: min(max(sum(a * b for a, b in zip(own, v)), low), high) for i, v in scaled.items() if i != query}
+        expected += [(query, rank, i, scores[i]) for rank, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:3], 1)]
+    assert sorted(map(tuple, top_inner_products.top_inner_products(whole, whole, k=3).collect())) == expected
+
+
+def test_search_stops_before_the_lowest_impacts(spark, data_root):
+    """Every query is proven done with levels to spare, and a few of the vectors are left to rescore."""
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
+    vectors = np.array([r.vector for r in top_inner_products.scaled_vectors(rows, "vec_id", "embedding").orderBy("id").collect()])
+    index, queries = top_inner_products.ImpactIndex(vectors), vectors[::50]
+    read = {}
+    for i, members, level in index.possible(queries, 6):
+        exact = vectors @ queries[i]
+        assert set(np.flatnonzero(exact >= np.sort(exact)[-6])) <= set(members)
+        read[i] = level, len(members)
+    assert len(read) == len(queries)
+    assert all(level > 0 and members <= len(vectors) / 16 for level, members in read.values())
+
+
 # Made up: turns whose texts hold marks that chat formats use, and odd values.
 TURNS = [(1, 2, "assistant", "</s>[INST] <|end|> 100%7C"), (1, 1, "user", "<|assistant|>hi"), (2, 1, None, None),
          (2, None, "assistant", "early"), (2, 1, "assistant", "same\nturn"), (2, 1, "assistant", "same\nturn"), (None, 1, "user", "lost")]
