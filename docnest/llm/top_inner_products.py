@@ -4,9 +4,9 @@ Vectors are cut into blocks. Each block's index keeps, for every dimension, post
 into segments of one quantised impact: the size of the component, in steps. Segments are
 worked off from the highest impact down, adding to the scores of several queries at once
 ("score at a time"). How far each vector still is from what has been added for it is known
-when the index is built; its length times the query's bounds the error of the score. A query
-is done when that bound proves that few vectors can be among its best. Only these possible
-members are rescored exactly, so stopping early never changes a result.
+when the index is built; that distance times the query's length bounds the error of its
+score. A query is done when that bound proves that few vectors can be among its best. Only
+these possible members are rescored exactly, so stopping early never changes a result.
 
 Blocks of queries meet blocks of vectors in a grid of bounded cells, so neither side is ever
 held whole.
@@ -36,8 +36,6 @@ TOGETHER = 64
 # more: rescoring them costs less than the postings that are left.
 FEW = 64
 FEW_SHARE = 1 / 16
-# Share of a vector's length by which sums of doubles may be off.
-ROUNDING = 1e-9
 
 
 class ImpactIndex:
@@ -46,38 +44,38 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         size = np.abs(vectors.astype(float))
-        self.step = max(1.0, size.max(initial=0) / (STEPS - 0.5))
-        level = (size / self.step).astype(np.int64)
+        size /= max(1.0, size.max(initial=0) / (STEPS - 0.5))  # from here on in steps
+        level = size.astype(np.int64)
         self.segments: list[list[tuple[int, float, np.ndarray]]] = [[] for _ in range(STEPS)]
         for dimension in range(vectors.shape[1]):
             signed = np.where(vectors[:, dimension] < 0, -1, 1) * (level[:, dimension] + 1)
             order = np.argsort(signed, kind="stable")
             values, starts = np.unique(signed[order], return_index=True)
             for value, rows in zip(values.tolist(), np.split(order, starts[1:])):
-                impact = (abs(value) - 0.5) * self.step
+                impact = abs(value) - 0.5
                 self.segments[abs(value) - 1].append((dimension, impact if value > 0 else -impact, rows))
-        # The squared distance of each vector from its postings down to a level.
-        gained = size ** 2 - (size - (level + 0.5) * self.step) ** 2
+        # The distance of each vector from its postings down to each level, and what rounding may add.
+        gained = size ** 2 - (size - level - 0.5) ** 2
         place = np.arange(len(vectors))[:, None] * STEPS + level
         by_level = np.bincount(place.ravel(), gained.ravel(), len(vectors) * STEPS).reshape(-1, STEPS)
-        length = (size ** 2).sum(axis=1)
-        apart = length[:, None] - by_level[:, ::-1].cumsum(axis=1)[:, ::-1]
-        self.apart = np.sqrt(np.maximum(apart, 0) + ROUNDING * length[:, None]).T
+        squared = (size ** 2).sum(axis=1)[:, None]
+        apart = np.sqrt(np.maximum(squared - by_level[:, ::-1].cumsum(axis=1)[:, ::-1], 0))
+        rounding = (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+        self.apart = np.ascontiguousarray((apart + rounding * (np.sqrt(squared) + apart)).T, np.float32)
 
     def possible(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, int]]:
         """(query, vectors that may be among its ``k`` best, lowest level read), as queries are done."""
-        open_queries, queries = np.arange(len(queries)), queries.astype(float)
-        weights = np.sqrt((queries ** 2).sum(axis=1))
-        scores = np.zeros((len(self.vectors), len(queries)))
+        queries = queries.astype(float)
+        queries = (queries / np.maximum(1, np.sqrt((queries ** 2).sum(axis=1, keepdims=True)))).astype(np.float32)
+        open_queries, scores = np.arange(len(queries)), np.zeros((len(self.vectors), len(queries)), np.float32)
         k, few = min(k, len(self.vectors)), max(FEW, FEW_SHARE * len(self.vectors))
         for level in range(STEPS - 1, -1, -1):
             for dimension, impact, rows in self.segments[level]:
-                scores[rows] += queries[:, dimension] * impact
-            if level > STEPS // 4:
+                scores[rows] += queries[:, dimension] * np.float32(impact)
+            if level > STEPS // 8:
                 continue
-            missing = self.apart[level][:, None] * weights
-            lowest = scores - missing
-            least = np.partition(lowest, len(scores) - k, axis=0)[len(scores) - k]
+            missing = self.apart[level][:, None]
+            least = np.partition(scores - missing, len(scores) - k, axis=0)[len(scores) - k]
             members = scores + missing >= least
             done = (members.sum(axis=0) <= few) | (level == 0)
             for i in np.flatnonzero(done):
@@ -85,7 +83,7 @@ class ImpactIndex:
             if done.all():
                 return
             if done.any():
-                open_queries, queries, weights, scores = open_queries[~done], queries[~done], weights[~done], scores[:, ~done]
+                open_queries, queries, scores = open_queries[~done], queries[~done], scores[:, ~done]
 
     def best(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(query, rows, exact scores) of every vector that may be among the query's ``k`` best."""
