@@ -114,6 +114,53 @@ def test_model_is_a_distribution_and_learns(spark):
     assert all(scores[i].score > 0.5 * scores[i].base_score for i in range(10))
 
 
+def plain_kneser_ney(training):
+    """log10 probability of a text under interpolated modified Kneser-Ney over word pairs, as the textbook gives it."""
+    def discounts(counts):
+        n = Counter(counts)
+        share = n[1] / (n[1] + 2 * n[2])
+        by_count = [0] + [i - (i + 1) * share * n[i + 1] / n[i] for i in (1, 2, 3)]
+        assert all(0.05 < d < i - 0.05 for i, d in enumerate(by_count) if i)
+        return lambda count: by_count[min(count, 3)]
+
+    def pairs_of(text):
+        words = ["</start>", *(text or "").lower().split(), "</end>"]
+        return list(zip(words, words[1:]))
+
+    pairs = Counter(pair for text in training for pair in pairs_of(text))
+    after, before, context = defaultdict(list), Counter(), Counter()
+    for (first, second), n in pairs.items():
+        after[first].append(n)
+        before[second] += 1
+        context[first] += n
+    of_pair, of_word = discounts(pairs.values()), discounts(before.values())
+    spread = sum(map(of_word, before.values())) / len(pairs)
+
+    def chance(first, second):
+        single = (before[second] - of_word(before[second])) / len(pairs) + spread / (len(before) + 1)
+        if not context[first]:
+            return single
+        n = pairs[first, second]
+        return (n - of_pair(n) + sum(map(of_pair, after[first])) * single) / context[first]
+
+    return lambda text: sum(math.log10(chance(*pair)) for pair in pairs_of(text))
+
+
+def test_scores_equal_plain_kneser_ney(spark):
+    rng = np.random.default_rng(12)
+    texts = [" ".join(f"W{int(w)}" for w in rng.zipf(1.3, rng.integers(0, 60)) if w < 400) for _ in range(250)] + [None, "never seen W1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train(docs.where("doc_id < 200"), texts_per_shard=60)
+    expected = plain_kneser_ney(texts[:200])
+    for row in language_model.score(docs, model).collect():
+        assert row.score == pytest.approx(expected(texts[row.doc_id]), rel=1e-6)
+
+
+def test_model_of_nothing(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert language_model.score(none, language_model.train(none)).collect() == []
+
+
 def test_held_out_fold(spark):
     found = spark.range(200).select("id", language_model.is_held_out(F.col("id")).alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 7 == 2) for r in found)
