@@ -20,7 +20,7 @@ from docnest.operators.materialize import materialize
 from docnest.sources import read_table
 
 # The characters that Unicode calls white space.
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 PERSON = ["Age", "DepartmentID", "name"]
 
 
