@@ -59,3 +59,9 @@ def test_broadcast_only_below_the_bound(spark):
     plan = (spark.range(100).join(over, F.col("id") == F.col("k"))
             ._jdf.queryExecution().optimizedPlan().toString())
     assert "broadcast" not in plan.lower()
+
+
+def test_nested_lists_are_built_last(spark, small_dir):
+    """Nothing joins or sorts the finished lists, which would copy the largest one again."""
+    plan = migrate.nest_enrollments_job(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    assert plan.getClass().getSimpleName() == "Aggregate"
