@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 
 from docnest.llm.grams import byte_grams, lots
 from docnest.llm.text import read_table, text_version
+from docnest.operators.lookup import sized_broadcast
 from docnest.operators.materialize import materialize
 
 GRAM_BYTES = 3
 BUCKETS = 1 << 14
-# At most this many labelled documents are used to fit the target model.
-LABELLED_ROWS = 50_000
 # Share of the labelled good documents that are not outliers.
 ACCEPTED_SHARE = 0.999
 
@@ -62,13 +61,13 @@ def importance_weights(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     """(id, version, n_grams, log_weight) for every row of ``docs``.
 
     ``version`` is a hash of the text and tells rows apart that repeat an id or have none.
-    ``labelled`` has the ids of good documents; at most LABELLED_ROWS of them are used. NULL
-    texts and texts shorter than an n-gram have weight 0. Corpus counts cover every text.
+    ``labelled`` has the ids of good documents, all of which the target model is fitted to.
+    NULL texts and texts shorter than an n-gram have weight 0. Corpus counts cover every text.
     """
     good = (labelled.select(F.col(id_col).alias("__good")).where("__good IS NOT NULL").distinct()
-            .orderBy(F.xxhash64("__good")).limit(LABELLED_ROWS).withColumn("__target", F.lit(True)))
+            .withColumn("__target", F.lit(True)))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .join(F.broadcast(good), F.col("id") == F.col("__good"), "left")
+            .join(sized_broadcast(good), F.col("id") == F.col("__good"), "left")
             .select("text", F.coalesce("__target", F.lit(False)).alias("target")))
     counts = (rows.mapInArrow(_count_grams(length, buckets), "bucket long, corpus long, target long")
               .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).orderBy("bucket").collect())
