@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docnest.operators import dense_rank_within, divide, sized_broadcast, top_k_per_group
+from docnest.operators import deal, dense_rank_within, divide, sized_broadcast, top_k_per_group
 from docnest.operators.materialize import materialize
 from docnest.sources import read_collection, read_university
 
@@ -27,7 +27,8 @@ def course_roster_rows(enrollments: DataFrame, students: DataFrame, course_id: i
 
 
 def _distinct_pairs(enrollments: DataFrame) -> DataFrame:
-    return enrollments.select("StudentID", "CourseID").distinct()
+    """Distinct pairs, all those of a student in one task."""
+    return deal(enrollments.select("StudentID", "CourseID"), "StudentID").distinct()
 
 
 def student_schedules(students: DataFrame, enrollments: DataFrame) -> DataFrame:
