@@ -6,9 +6,10 @@ repair that: repeated pairs, a per-defect count, a cleaned enrollment table with
 dangling rows set aside, orphaned parents, instructor/course department mismatches and
 stale stored counts in the course collection.
 
-Aggregations are written so Spark's partial (map-side) aggregation runs before every
-shuffle: a key holding a large share of the rows (course 1 holds about a tenth) is
-collapsed within each task before it moves.
+Aggregations by course are written so Spark's partial (map-side) aggregation runs before
+the shuffle: a key holding a large share of the rows (course 1 holds about a tenth) is
+collapsed within each task before it moves. Those by student and course, whose keys seldom
+repeat, deal the rows by student first.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnest.functions import list_length
-from docnest.operators import sized_broadcast
+from docnest.operators import deal, sized_broadcast
 from docnest.sources import read_collection, read_table, read_university
 
 
@@ -40,10 +41,10 @@ def stale_enrollment_totals(docs: DataFrame) -> DataFrame:
 def duplicate_enrollments(enrollments: DataFrame) -> DataFrame:
     """Student-course pairs recorded more than once, with row count and date spread.
 
-    Two grouping levels -- (pair, date) then pair -- replace a distinct-count plan, and
-    both pre-aggregate within each task before their shuffle.
+    Two grouping levels -- (pair, date) then pair -- replace a distinct-count plan. Both run
+    where the rows have been dealt by student.
     """
-    per_date = enrollments.groupBy("StudentID", "CourseID", "EnrollmentDate").agg(
+    per_date = deal(enrollments, "StudentID").groupBy("StudentID", "CourseID", "EnrollmentDate").agg(
         F.count(F.lit(1)).alias("n"))
     per_pair = per_date.groupBy("StudentID", "CourseID").agg(
         F.sum("n").alias("row_count"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docnest.operators import deal
-from docnest.plans import reports
+from docnest.plans import quality, reports
 from tests.fixtures import tiny_university
 
 
@@ -16,7 +16,8 @@ def test_more_rows_are_dealt_over_more_tasks(spark):
 
 @pytest.mark.parametrize("grouping", [
     lambda t: reports.courses_per_student_histogram(t.students, t.enrollments),
-], ids=["histogram"])
+    lambda t: quality.duplicate_enrollments(t.enrollments),
+], ids=["histogram", "duplicates"])
 def test_no_task_groups_all_rows_it_reads(spark, grouping):
     plan = grouping(tiny_university(spark))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
