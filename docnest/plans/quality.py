@@ -71,7 +71,7 @@ def enrollment_quality_report(enrollments: DataFrame, students: DataFrame, cours
     once and the large joins see fewer rows.
     """
     date = F.col("EnrollmentDate")
-    per_row = enrollments.groupBy("StudentID", "CourseID", "EnrollmentDate").agg(
+    per_row = deal(enrollments, "StudentID").groupBy("StudentID", "CourseID", "EnrollmentDate").agg(
         F.count(F.lit(1)).alias("n"))
     per_pair = per_row.groupBy("StudentID", "CourseID").agg(
         F.sum("n").alias("rows"),
@@ -106,7 +106,7 @@ def split_enrollments(enrollments: DataFrame, students: DataFrame, courses: Data
     """
     student_keys = _keys(students, "StudentID", "__student_ok")
     course_keys = sized_broadcast(_keys(courses, "CourseID", "__course_ok"))
-    pairs = enrollments.groupBy("StudentID", "CourseID").agg(
+    pairs = deal(enrollments, "StudentID").groupBy("StudentID", "CourseID").agg(
         F.min("EnrollmentDate").alias("EnrollmentDate"))
     clean = (pairs.join(student_keys.drop("__student_ok"), "StudentID", "left_semi")
              .join(course_keys.drop("__course_ok"), "CourseID", "left_semi")

@@ -17,7 +17,8 @@ def test_more_rows_are_dealt_over_more_tasks(spark):
 @pytest.mark.parametrize("grouping", [
     lambda t: reports.courses_per_student_histogram(t.students, t.enrollments),
     lambda t: quality.duplicate_enrollments(t.enrollments),
-], ids=["histogram", "duplicates"])
+    lambda t: quality.enrollment_quality_report(t.enrollments, t.students, t.courses),
+], ids=["histogram", "duplicates", "quality"])
 def test_no_task_groups_all_rows_it_reads(spark, grouping):
     plan = grouping(tiny_university(spark))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
