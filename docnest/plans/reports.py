@@ -137,7 +137,7 @@ def monthly_enrollments(enrollments: DataFrame, courses: DataFrame) -> DataFrame
 def enrollment_cohorts(enrollments: DataFrame, students: DataFrame) -> DataFrame:
     """Students grouped by the year of their first dated enrollment (NULL if none dated):
     cohort size and mean number of distinct courses."""
-    per_pair = enrollments.groupBy("StudentID", "CourseID").agg(F.min("EnrollmentDate").alias("d"))
+    per_pair = deal(enrollments, "StudentID").groupBy("StudentID", "CourseID").agg(F.min("EnrollmentDate").alias("d"))
     per_student = per_pair.groupBy("StudentID").agg(
         F.min("d").alias("first"), F.count(F.lit(1)).alias("courses"))
     known = per_student.join(students.select("StudentID"), "StudentID", "left_semi")

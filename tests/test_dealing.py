@@ -18,7 +18,8 @@ def test_more_rows_are_dealt_over_more_tasks(spark):
     lambda t: reports.courses_per_student_histogram(t.students, t.enrollments),
     lambda t: quality.duplicate_enrollments(t.enrollments),
     lambda t: quality.enrollment_quality_report(t.enrollments, t.students, t.courses),
-], ids=["histogram", "duplicates", "quality"])
+    lambda t: reports.enrollment_cohorts(t.enrollments, t.students),
+], ids=["histogram", "duplicates", "quality", "cohorts"])
 def test_no_task_groups_all_rows_it_reads(spark, grouping):
     plan = grouping(tiny_university(spark))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
