@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docnest.operators import deal
 from docnest.plans import quality, reports
+from docnest.streaming import enrollments as streams
 from tests.fixtures import tiny_university
 
 
@@ -19,7 +20,8 @@ def test_more_rows_are_dealt_over_more_tasks(spark):
     lambda t: quality.duplicate_enrollments(t.enrollments),
     lambda t: quality.enrollment_quality_report(t.enrollments, t.students, t.courses),
     lambda t: reports.enrollment_cohorts(t.enrollments, t.students),
-], ids=["histogram", "duplicates", "quality", "cohorts"])
+    lambda t: streams._earliest_dates(t.enrollments),
+], ids=["histogram", "duplicates", "quality", "cohorts", "stream"])
 def test_no_task_groups_all_rows_it_reads(spark, grouping):
     plan = grouping(tiny_university(spark))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
