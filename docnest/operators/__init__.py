@@ -9,12 +9,14 @@ from docnest.operators.lookup import (
 )
 from docnest.operators.nesting import nest_children, nest_children_bucketed, unnest_children
 from docnest.operators.division import divide
+from docnest.operators.pairs import count_pairs
 from docnest.operators.partitions import deal
 from docnest.operators.ranking import dense_rank_within, place_in_group, row_number_in_blocks, top_k, top_k_per_group
 
 __all__ = [
     "BrokenReferenceError",
     "bounded_broadcast",
+    "count_pairs",
     "dangling",
     "deal",
     "dense_rank_within",

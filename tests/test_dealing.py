@@ -1,9 +1,14 @@
-"""Groupings by student and course: how their rows are dealt over tasks."""
+"""Groupings by student and course: how their rows are dealt over tasks, and counts of pairs in lists."""
 
+from collections import Counter
+from itertools import combinations
+from random import Random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from docnest.operators import deal
+from docnest.operators import count_pairs, deal, pairs
 from docnest.plans import quality, reports
 from docnest.streaming import enrollments as streams
 from tests.fixtures import tiny_university
@@ -27,3 +32,27 @@ def test_no_task_groups_all_rows_it_reads(spark, grouping):
     assert "REPARTITION_BY_NUM" in plan
     reading = plan.split("REPARTITION_BY_NUM")[1].split("Scan")[0]
     assert "Aggregate" not in reading
+
+
+def test_pairs_in_lists_are_counted_in_steps(spark, monkeypatch):
+    rng = Random(3)
+    lists = [rng.sample([-5, 0, 7, 2**62, *range(20, 40)], rng.randrange(0, 12)) for _ in range(80)]
+    expected = Counter(pair for values in lists for pair in combinations(sorted(values), 2))
+    for most in (pairs.STEP_PAIRS, 40):
+        monkeypatch.setattr(pairs, "STEP_PAIRS", most)
+        batch = pa.record_batch({"x": pa.array([sorted(values) for values in lists], pa.list_(pa.int64()))})
+        table = list(pairs._count(iter([batch])))
+        found = Counter()
+        for part in table:
+            for row in part.to_pylist():
+                found[row["a"], row["b"]] += row["n"]
+        assert found == expected and (len(table) > 1) == (most == 40)
+    df = spark.createDataFrame([(values,) for values in lists], "x array<bigint>")
+    summed = count_pairs(df).groupBy("a", "b").agg(F.sum("n").alias("n")).collect()
+    assert {(r["a"], r["b"]): r["n"] for r in summed} == expected
+
+
+def test_courses_of_a_student_are_not_joined_with_themselves(spark):
+    rows = spark.createDataFrame([(s, c) for s in range(30) for c in range(s % 6)], "StudentID bigint, CourseID bigint")
+    plan = reports.shared_students(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
