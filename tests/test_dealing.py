@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docnest.operators import count_pairs, deal, pairs
-from docnest.plans import quality, reports
+from docnest.plans import quality, recommend, reports
 from docnest.streaming import enrollments as streams
 from tests.fixtures import tiny_university
 
@@ -56,3 +56,10 @@ def test_courses_of_a_student_are_not_joined_with_themselves(spark):
     rows = spark.createDataFrame([(s, c) for s in range(30) for c in range(s % 6)], "StudentID bigint, CourseID bigint")
     plan = reports.shared_students(rows)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan
+
+
+def test_votes_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "TASK_ROWS", 11)  # one pair, which casts up to ten votes
+    t = tiny_university(spark)
+    plan = recommend.recommend_courses(t.students, t.courses, t.enrollments)._jdf.queryExecution().executedPlan().toString()
+    assert ", 6), REPARTITION_BY_NUM" in plan
