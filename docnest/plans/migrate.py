@@ -12,7 +12,9 @@ planned by Catalyst, instead of one query per course.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnest.functions import date_to_timestamp, enrolled_student
@@ -24,6 +26,8 @@ from docnest.operators import (
     raise_if_any,
     sized_broadcast,
 )
+from docnest.operators.materialize import materialize
+from docnest.operators.partitions import TASK_ROWS
 from docnest.schemas import BUCKETED_COURSE_DOCUMENT, COURSE_DOCUMENT, COURSE_PART, ENROLLED_FIELDS, PRIMARY_KEYS
 from docnest.sources import read_table, read_university
 
@@ -181,24 +185,45 @@ def named_courses(courses: DataFrame, departments: DataFrame, instructors: DataF
     return courses.join(names, "DepartmentID", "left").join(inst, "InstructorID", "left")
 
 
+# Enrollments up to which one task orders a course's whole list.
+LIST_ROWS = 1 << 18
+
+
 def course_parts(courses: DataFrame, departments: DataFrame, instructors: DataFrame, enrollments: DataFrame,
-                 students: DataFrame, max_elements: int) -> DataFrame:
+                 students: DataFrame, max_elements: int, list_rows: int = LIST_ROWS) -> DataFrame:
     """Course documents that embed at most ``max_elements`` enrollments each, keys unchecked.
 
     A course's list, ordered as in :func:`nest_enrollments`, is cut into consecutive runs.
     Each run is one document, numbered by Part from 0; a course without enrollments has one
-    document with an empty list. TotalEnrollments is the length of the whole list. No task
-    holds more than one run of a list at a time: places in it come from a range sort.
+    document with an empty list. TotalEnrollments is the length of the whole list.
+
+    Enriched enrollments are many times wider than the table's rows, so those of most courses
+    move once: dealt by course, they are placed and cut where they are. Courses with more than
+    ``list_rows`` enrollments take their places from a range sort over many tasks instead.
     """
-    known = sized_broadcast(courses.select("CourseID").distinct())
-    enriched = enrich_enrollments(enrollments.join(known, "CourseID", "left_semi"), students, departments)
-    placed = place_in_group(enriched, "CourseID", *ENROLLED_FIELDS)
-    part = F.floor(F.col("place") / max_elements).cast("int").alias("Part")
-    parts = placed.groupBy("CourseID", part, F.col("width").cast("int").alias("TotalEnrollments")).agg(
-        F.sort_array(F.collect_list(enrolled_student())).alias("EnrolledStudents"))
+    sizes = materialize(enrollments.join(sized_broadcast(courses.select("CourseID").distinct()), "CourseID", "left_semi")
+                        .groupBy("CourseID").agg(F.count(F.lit(1)).alias("rows")), "course-sizes")
+    large = F.col("rows") > list_rows
+
+    def enriched(chosen: Column) -> DataFrame:
+        ids = sized_broadcast(sizes.where(chosen).select("CourseID"))
+        return enrich_enrollments(enrollments.join(ids, "CourseID", "left_semi"), students, departments)
+
+    def cut(placed: DataFrame) -> DataFrame:
+        part = F.floor(F.col("place") / max_elements).cast("int").alias("Part")
+        return placed.groupBy("CourseID", part, F.col("width").cast("int").alias("TotalEnrollments")).agg(
+            F.sort_array(F.collect_list(enrolled_student())).alias("EnrolledStudents"))
+
+    course = Window.partitionBy("CourseID")
+    tasks = ceil((sizes.where(~large).agg(F.sum("rows")).first()[0] or 1) / TASK_ROWS)
+    dealt = enriched(~large).repartition(max(tasks, courses.sparkSession.sparkContext.defaultParallelism), "CourseID")
+    parts = cut(dealt.withColumn("place", F.row_number().over(course.orderBy(*ENROLLED_FIELDS)) - 1)
+                .withColumn("width", F.count(F.lit(1)).over(course)))
+    if not sizes.where(large).isEmpty():
+        parts = parts.unionByName(cut(place_in_group(enriched(large), "CourseID", *ENROLLED_FIELDS)))
     named = named_courses(courses, departments, instructors)
     empty = F.array().cast(COURSE_DOCUMENT["EnrolledStudents"].dataType)
-    bare = named.join(placed.select("CourseID").distinct(), "CourseID", "left_anti").select(
+    bare = named.join(sizes, "CourseID", "left_anti").select(
         "*", F.lit(0).alias("Part"), F.lit(0).alias("TotalEnrollments"), empty.alias("EnrolledStudents"))
     columns = [f.name for f in COURSE_PART.fields]
     return parts.join(sized_broadcast(named), "CourseID").select(*columns).unionByName(bare.select(*columns))

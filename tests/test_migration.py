@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from docnest.operators import BrokenReferenceError
+from docnest.operators import BrokenReferenceError, place_in_group
 from docnest.plans import collections, migrate, migration
 from docnest.sources import read_collection, read_university
 
@@ -241,3 +241,25 @@ def test_collection_can_be_replaced_from_itself(spark, small_dir, tmp_dir):
         replaced = run(read_collection(spark, own), own, mode="overwrite")
         assert sorted(map(tuple, replaced.collect()), key=str) == expected
         assert read_collection(spark, own).count() == len(expected)
+
+
+def test_only_large_courses_need_a_range_sort_to_be_cut(spark, monkeypatch):
+    uni, sorted_courses = tiny_university(spark), []
+
+    def place(df, *columns):
+        sorted_courses.append({row.CourseID for row in df.select("CourseID").distinct().collect()})
+        return place_in_group(df, *columns)
+
+    monkeypatch.setattr(migrate, "place_in_group", place)
+    sizes = {row.CourseID: row["count"] for row in uni.enrollments.join(uni.courses, "CourseID", "left_semi")
+             .groupBy("CourseID").count().collect()}
+    middle = sorted(sizes.values())[len(sizes) // 2]
+
+    def parts(**limit):
+        docs = migrate.course_parts(uni.courses, uni.departments, uni.instructors, uni.enrollments, uni.students, 2, **limit)
+        return sorted(docs.collect(), key=lambda row: (row.CourseID, row.Part))
+
+    whole = parts()
+    assert not sorted_courses
+    assert parts(list_rows=middle) == whole == parts(list_rows=0)
+    assert sorted_courses == [{course for course, rows in sizes.items() if rows > middle}, set(sizes)]
