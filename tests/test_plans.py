@@ -64,4 +64,4 @@ def test_broadcast_only_below_the_bound(spark):
 def test_nested_lists_are_built_last(spark, small_dir):
     """Nothing joins or sorts the finished lists, which would copy the largest one again."""
     plan = migrate.nest_enrollments_job(spark, small_dir)._jdf.queryExecution().optimizedPlan()
-    assert plan.getClass().getSimpleName() == "Aggregate"
+    assert plan.getClass().getSimpleName() == "MapInArrow"
