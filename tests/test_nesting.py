@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from docnest import streaming
 from docnest.operators import nest_children
 from docnest.plans import migrate
 from docnest.sources import read_university
@@ -31,3 +32,9 @@ def test_repeated_parents_and_children_nulls_and_order(spark):
     found = {(r.id, r.name): ([tuple(e) for e in r.list], r.length) for r in nested.collect()}
     both = ([(None, "z"), (5, None), (5, "y"), (5, "y")], 4)
     assert found == {(1, "a"): ([(None, None)], 1), (2, "b"): both, (2, "c"): both, (3, None): ([], 0), (None, "d"): ([], 0)}
+
+
+def test_streamed_lists_are_not_copied_either(spark, small_dir, tmp_dir):
+    t = read_university(spark, small_dir)
+    docs = streaming.read_nested_courses(spark, tmp_dir, t.courses)
+    assert "collect_list" not in _plan(docs) and _plan(docs).startswith("MapInArrow")
