@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from docnest import streaming
 from docnest.operators import nest_children
-from docnest.plans import migrate
+from docnest.plans import changes, migrate
 from docnest.sources import read_university
+from tests.fixtures import tiny_university
 
 
 def _plan(df) -> str:
@@ -38,3 +39,15 @@ def test_streamed_lists_are_not_copied_either(spark, small_dir, tmp_dir):
     t = read_university(spark, small_dir)
     docs = streaming.read_nested_courses(spark, tmp_dir, t.courses)
     assert "collect_list" not in _plan(docs) and _plan(docs).startswith("MapInArrow")
+
+
+def test_changed_documents_are_written_as_they_are_built(spark, tmp_dir, monkeypatch):
+    t = tiny_university(spark)
+    built = []
+    monkeypatch.setattr(changes, "_replace_documents", lambda documents, path: built.append(documents))
+    feed = t.enrollments.select("StudentID", "CourseID", F.lit("2024-01-01").cast("date").alias("ChangeDate"),
+                                F.lit(changes.ENROLLED).alias("Change"))
+    changes.apply_enrollment_changes(feed, t.courses, t.students, t.departments, tmp_dir)
+    assert _plan(built[0]).startswith("MapInArrow")
+    tasks = built[0].select("bucket", F.spark_partition_id()).distinct()
+    assert tasks.count() == tasks.select("bucket").distinct().count()
